@@ -42,11 +42,12 @@ def parse_decimal_comma(c: str | Column) -> Column:
     Every comma becomes a dot; the text is parsed only when it is a plain
     decimal number. Anything else ('inconnu', '1 000,5', 'NaN', 'inf', an
     empty text) gives null, and so does a number too large for a double.
+    The comma swap is a character translation and the format check a single
+    regular expression, since filters re-evaluate this expression per row.
     """
-    dotted = F.regexp_replace(_col(c), ",", ".")
-    value = F.regexp_replace(dotted, _EDGE_SPACE, "").try_cast("double")
-    finite = value.between(F.lit(-1.7976931348623157e308), F.lit(1.7976931348623157e308))
-    return F.when(dotted.rlike(PLAIN_NUMBER) & finite, value)
+    dotted = F.translate(_col(c), ",", ".")
+    value = dotted.try_cast("double")
+    return F.when(dotted.rlike(PLAIN_NUMBER) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def normalize_department(c: str | Column) -> Column:

@@ -3,7 +3,8 @@
 A median over a hash aggregate keeps every distinct value of a group in one
 task's memory, which fails when one commune holds a large share of all
 sales. Here the values are range-partitioned and sorted on (group, value), so
-a large group spreads over many partitions. Each partition reports, per
+a large group spreads over many partitions. The sorted, numbered values are
+checkpointed once, so every later step sees the same numbering. Each partition reports, per
 group, how many values it holds; a small window over those chunk counts
 gives each chunk's offset inside its group, and the rows at the wanted
 positions are picked with one join against the (small) chunk table.
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logis.operators.joins import join_null_safe
+from logis.sources.store import checkpoint_base
 
 
 def exact_quantiles(
@@ -40,6 +42,10 @@ def exact_quantiles(
         .sortWithinPartitions(*keys, "_v")
         .withColumns({"_pid": F.spark_partition_id(), "_idx": F.monotonically_increasing_id()})
     )
+    # Partition ids and row indexes must be the same wherever they are read
+    # below; a reliable checkpoint materialises them once (and cuts lineage).
+    checkpoint_base(df.sparkSession)
+    ordered = ordered.checkpoint(eager=True)
     chunks = ordered.groupBy("_pid", *keys).agg(
         F.count("*").alias("_cnt"), F.min("_idx").alias("_first")
     )

@@ -450,3 +450,10 @@ def refresh_department_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prior price table with every slice the register re-runs replaced by fresh aggregates."""
     layout = _seeded(spark, data_dir, "refresh")
     return yearly.refresh_department_prices(register(spark, data_dir), layout)
+
+
+def predict_price_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price per m2 of the 2025 clean sales predicted from the 2023 and 2024 ones."""
+    from logis.operators.model import predict_price_per_m2 as predict
+
+    return predict(_clean(spark, data_dir))

@@ -43,21 +43,28 @@ def slice_path(root: str, annee: str | None, departement: str | None) -> str:
     )
 
 
-def work_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's stored tables, under the shared checkpoint folder.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    The cluster names its shared folder in ``spark.checkpoint.dir``. Only a
-    local-mode session without one gets a private temporary folder.
+    Only a local-mode session without one gets a private temporary folder;
+    on a cluster a missing setting is an error, never a machine-local path.
     """
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = sc.getConf().get("spark.checkpoint.dir")
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="logis-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
-    return f"{base.rstrip('/')}/logis/{name}-{uuid.uuid4().hex[:12]}"
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
+
+
+def work_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's stored tables, under the shared checkpoint folder."""
+    return f"{checkpoint_base(spark).rstrip('/')}/logis/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def _slice_keys(slices: Iterable[tuple[str | None, str | None]]) -> list[tuple[str | None, str | None]]:
