@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logis.operators.quantiles import exact_quantiles
+from logis.sources.store import materialize
 
 # Groups tried from the most specific to the least.
 LEVELS: tuple[tuple[str, ...], ...] = (
@@ -119,6 +120,11 @@ def predict_price_per_m2(
     is held out to choose one.
     """
     train_vintages = sorted(train_vintages)
+    clean = materialize(
+        clean.where(F.col("annee").isin([*train_vintages, target_vintage])).select(
+            "line_no", "annee", "departement", "code_commune", "type_local", "prix_m2"
+        )
+    )
     if candidate is None:
         if len(train_vintages) > 1:
             candidate = choose_candidate(clean, train_vintages[:-1], train_vintages[-1])

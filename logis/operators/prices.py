@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logis.operators.joins import join_null_safe
 from logis.operators.quantiles import exact_quantiles
+from logis.sources.store import materialize
 
 COMMUNE_KEY = ("annee", "departement", "code_commune", "type_local")
 STATS_KEY = ("annee", "departement", "type_local")
@@ -15,11 +16,17 @@ STATS_KEY = ("annee", "departement", "type_local")
 def aggregate_by_commune(clean: DataFrame) -> DataFrame:
     """Count, mean and exact median of price per m2 per vintage, department, commune and type.
 
-    Sales without a department or commune code are left out. The commune
+    The clean sales are materialised once, since both the hash aggregate and
+    the sorted quantile pass read them. Sales without a department or
+    commune code are left out. The commune
     name is that of the group's lowest line carrying a name. Departments
     '1' and '01' stay different groups.
     """
-    keyed = clean.where(F.col("departement").isNotNull() & F.col("code_commune").isNotNull())
+    keyed = materialize(
+        clean.where(F.col("departement").isNotNull() & F.col("code_commune").isNotNull()).select(
+            *COMMUNE_KEY, "line_no", "commune", "prix_m2"
+        )
+    )
     sums = keyed.groupBy(*COMMUNE_KEY).agg(
         F.count("*").alias("nb_ventes"),
         F.avg("prix_m2").alias("prix_m2_moyen"),
@@ -37,6 +44,7 @@ def aggregate_by_commune(clean: DataFrame) -> DataFrame:
 
 def price_statistics(clean: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per vintage, department and type."""
+    clean = materialize(clean.select(*STATS_KEY, "prix_m2"))
     basic = clean.groupBy(*STATS_KEY).agg(
         F.count("*").alias("nb"),
         F.avg("prix_m2").alias("moyenne"),

@@ -50,6 +50,19 @@ def _engine_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the input has fewer splits than cores.
+
+    A register held in a few large row groups would otherwise parse and
+    pre-aggregate on a few tasks; large inputs have many splits and are left
+    as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_register(spark: SparkSession, path: str) -> DataFrame:
     """Register stored as Parquet (``line_no``, ``millesime`` and the raw text columns).
 
@@ -60,7 +73,7 @@ def read_register(spark: SparkSession, path: str) -> DataFrame:
     missing = [c for c in ("line_no", "millesime", *REGISTER_COLUMNS) if c not in raw.columns]
     if missing:
         raise ValueError(f"register at {path} lacks columns {missing}")
-    return _engine_columns(raw.withColumnRenamed("millesime", "annee"))
+    return spread(_engine_columns(raw.withColumnRenamed("millesime", "annee")))
 
 
 def file_order_key(df: DataFrame) -> DataFrame:

@@ -62,6 +62,17 @@ def checkpoint_base(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or base
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where several aggregations (or a sampled range partitioning) would
+    otherwise each recompute an expensive input; it also cuts lineage, so a
+    lost executor does not replay the upstream stages.
+    """
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's stored tables, under the shared checkpoint folder."""
     return f"{checkpoint_base(spark).rstrip('/')}/logis/{name}-{uuid.uuid4().hex[:12]}"
@@ -76,14 +87,25 @@ def slices_of(df: DataFrame) -> list[tuple[str | None, str | None]]:
     return _slice_keys((r[0], r[1]) for r in df.select(*SLICE).distinct().collect())
 
 
+_SEP, _NULL = "\u0001", "\u0002"
+
+
+def _slice_code(annee: F.Column, departement: F.Column) -> F.Column:
+    return F.concat(
+        F.coalesce(annee, F.lit(_NULL)), F.lit(_SEP), F.coalesce(departement, F.lit(_NULL))
+    )
+
+
 def in_slices(slices: Sequence[tuple[str | None, str | None]]) -> F.Column:
-    """Predicate on the partition columns only, so the scan prunes other slices."""
-    cond = F.lit(False)
-    for annee, dep in slices:
-        a = F.col("annee").isNull() if annee is None else F.col("annee") == annee
-        d = F.col("departement").isNull() if dep is None else F.col("departement") == dep
-        cond = cond | (a & d)
-    return cond
+    """Predicate on the partition columns only, so the scan prunes other slices.
+
+    One set-membership test over an encoding of both columns (nulls
+    included), which stays flat however many slices are listed.
+    """
+    codes = sorted({f"{a if a is not None else _NULL}{_SEP}{d if d is not None else _NULL}" for a, d in slices})
+    if not codes:
+        return F.lit(False)
+    return _slice_code(F.col("annee"), F.col("departement")).isin(codes)
 
 
 def write_slices(
@@ -100,7 +122,13 @@ def write_slices(
     """
     spark = df.sparkSession
     data_cols = [f.name for f in schema.fields if f.name not in SLICE]
-    out = df.select(*data_cols, *SLICE).persist(StorageLevel.MEMORY_AND_DISK)
+    # Rebalancing on the slice columns gives each slice few files, while
+    # adaptive execution splits a very large slice over several tasks.
+    out = (
+        df.select(*data_cols, *SLICE)
+        .hint("rebalance", *SLICE)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         present = set(slices_of(out))
         (
