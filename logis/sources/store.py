@@ -10,6 +10,7 @@ schema, so codes stay text.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 import tempfile
 import uuid
 import warnings
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 
 # Characters Spark escapes as %XX in partition directory names.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(i) for i in range(1, 32)}
+# Concurrent jobs used to empty processed slices that ended without rows.
+EMPTY_SLICE_WRITERS = 8
 # Directory value Spark uses for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -140,11 +143,16 @@ def write_slices(
     finally:
         out.unpersist()
     empty_schema = T.StructType([f for f in schema.fields if f.name not in SLICE])
-    for key in processed:
-        if key not in present:
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
-                slice_path(root, *key)
+    empty = spark.createDataFrame([], empty_schema)
+    stale = [key for key in processed if key not in present]
+    # One tiny write per emptied slice; they are independent, so they run as
+    # concurrent jobs rather than one after another.
+    with ThreadPoolExecutor(max_workers=EMPTY_SLICE_WRITERS) as pool:
+        list(
+            pool.map(
+                lambda key: empty.write.mode("overwrite").parquet(slice_path(root, *key)), stale
             )
+        )
 
 
 def read_slices(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
