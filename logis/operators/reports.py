@@ -6,7 +6,7 @@ so that they are computed on the cluster and can be stored or displayed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logis.config import DEFAULT_SETTINGS, Settings
@@ -159,3 +159,27 @@ def level_value_counts(indicators: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .orderBy(F.col("n").desc(), F.col("niveau_geographique"))
     )
+
+
+def price_trend_by_commune(commune_prices: DataFrame) -> DataFrame:
+    """Each commune group's median price per m2 beside that of its previous vintage.
+
+    The previous vintage is the latest earlier vintage in which the same
+    department, commune and type has a group; ``evolution`` is the relative
+    change of the median, null for a group's first vintage. The window runs
+    over aggregated groups (a few vintages per group), never over sales.
+    """
+    key = ["departement", "code_commune", "type_local"]
+    w = Window.partitionBy(*key).orderBy("annee")
+    return commune_prices.select(
+        "annee",
+        *key,
+        "nb_ventes",
+        "prix_m2_median",
+        F.lag("annee").over(w).alias("annee_precedente"),
+        F.lag("nb_ventes").over(w).alias("nb_ventes_precedent"),
+        F.lag("prix_m2_median").over(w).alias("prix_m2_median_precedent"),
+    ).withColumn(
+        "evolution",
+        F.try_divide(F.col("prix_m2_median"), F.col("prix_m2_median_precedent")) - 1,
+    )

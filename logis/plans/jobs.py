@@ -457,3 +457,13 @@ def predict_price_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
     from logis.operators.model import predict_price_per_m2 as predict
 
     return predict(_clean(spark, data_dir))
+
+
+def price_trend_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh commune medians beside those of the previous vintage of the same group."""
+    return reports.price_trend_by_commune(_fresh_prices(spark, data_dir))
+
+
+def affordability_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department summary of the floor area income buys, over the fresh ranked groups."""
+    return ranking.affordability_by_department(_fresh_power(spark, data_dir))

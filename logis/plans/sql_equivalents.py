@@ -396,4 +396,26 @@ def by_query() -> dict[str, str]:
         "refresh_department_prices": REFRESH_DEPARTMENT_PRICES,
         "stream_commune_prices": AGGREGATE_BY_COMMUNE,
         "stream_cleaning_funnel": CLEANING_FUNNEL,
+        "price_trend_by_commune": PRICE_TREND_BY_COMMUNE,
+        "affordability_by_department": AFFORDABILITY_BY_DEPARTMENT,
     }
+
+
+PRICE_TREND_BY_COMMUNE = (
+    f"WITH {CLEANING_CTES}\nSELECT annee, departement, code_commune, type_local, nb_ventes, "
+    "prix_m2_median, lag(annee) OVER w AS annee_precedente, "
+    "lag(nb_ventes) OVER w AS nb_ventes_precedent, "
+    "lag(prix_m2_median) OVER w AS prix_m2_median_precedent, "
+    "prix_m2_median / nullif(lag(prix_m2_median) OVER w, 0) - 1 AS evolution "
+    "FROM fresh WINDOW w AS (PARTITION BY departement, code_commune, type_local ORDER BY annee)"
+)
+AFFORDABILITY_BY_DEPARTMENT = (
+    FRESH_POWER + "SELECT annee, departement, type_local, count(*)::BIGINT AS n_communes, "
+    "sum(nb_ventes)::BIGINT AS nb_ventes, "
+    "sum(surface_achetable_m2 * nb_ventes) / sum(nb_ventes) AS surface_achetable_ponderee, "
+    "min(surface_achetable_m2) AS surface_achetable_min, "
+    "median(surface_achetable_m2) AS surface_achetable_mediane, "
+    "max(surface_achetable_m2) AS surface_achetable_max FROM pp "
+    "WHERE revenu_median IS NOT NULL AND prix_m2_median IS NOT NULL AND nb_ventes >= 20 "
+    "GROUP BY annee, departement, type_local"
+)
