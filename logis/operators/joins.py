@@ -19,6 +19,8 @@ def join_null_safe(
     l, r = left.alias("_l"), right.alias("_r")
     cond = reduce(lambda a, b: a & b, [l[k].eqNullSafe(r[k]) for k in keys])
     joined = l.join(r, cond, how)
+    if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
+        return joined
     side = "_r" if how in ("right", "right_outer") else "_l"
     other = [c for c in right.columns if c not in keys]
     return joined.select(

@@ -44,7 +44,7 @@ _TEXT = (
 
 def _text_column(c: str) -> str:
     if c == "code_departement":
-        return _strip("nullif(code_departement, '')") + " AS code_departement"
+        return "nullif(" + _strip("code_departement") + ", '') AS code_departement"
     return f"nullif({c}, '') AS {c}"
 
 

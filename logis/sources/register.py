@@ -40,12 +40,14 @@ MISSING_TOKENS = (
 )
 
 
-def _engine_columns(df: DataFrame) -> DataFrame:
+def to_engine_columns(df: DataFrame) -> DataFrame:
     cols = [F.col("line_no").cast("bigint").alias("line_no"), F.col("annee").cast("string").alias("annee")]
     for c in REGISTER_COLUMNS:
-        value = empty_to_null(F.col(c))
         if c == "code_departement":
-            value = normalize_department(value)
+            # Stripped first, so a department of white space only is null too.
+            value = empty_to_null(normalize_department(F.col(c)))
+        else:
+            value = empty_to_null(F.col(c))
         cols.append(value.alias(c))
     return df.select(*cols)
 
@@ -59,7 +61,8 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, "line_no")
+        key = "line_no" if "line_no" in df.columns else df.columns[0]
+        return df.repartition(cores, key)
     return df
 
 
@@ -73,7 +76,7 @@ def read_register(spark: SparkSession, path: str) -> DataFrame:
     missing = [c for c in ("line_no", "millesime", *REGISTER_COLUMNS) if c not in raw.columns]
     if missing:
         raise ValueError(f"register at {path} lacks columns {missing}")
-    return spread(_engine_columns(raw.withColumnRenamed("millesime", "annee")))
+    return spread(to_engine_columns(raw.withColumnRenamed("millesime", "annee")))
 
 
 def file_order_key(df: DataFrame) -> DataFrame:
@@ -126,4 +129,4 @@ def read_register_csv(
         ],
         F.col("_metadata"),
     )
-    return _engine_columns(file_order_key(picked).withColumn("annee", F.lit(vintage)))
+    return to_engine_columns(file_order_key(picked).withColumn("annee", F.lit(vintage)))

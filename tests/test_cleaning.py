@@ -173,3 +173,11 @@ def test_funnel_counts_never_rise(spark):
     values = [f[c] for c in reports.FUNNEL_COUNTS]
     assert values == sorted(values, reverse=True)
     assert values == [3, 2, 2, 2, 2, 1]
+
+
+def test_blank_department_is_null(spark):
+    from logis.sources.register import to_engine_columns
+
+    reg = register_rows(spark, {"code_departement": " \t"}, {"code_departement": " 2A "})
+    got = [r["code_departement"] for r in to_engine_columns(reg).orderBy("line_no").collect()]
+    assert got == [None, "2A"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logis.operators import estimates, model, sales
 from logis.plans import jobs
+from logis.sources.register import spread, to_engine_columns
 
 
 def _plan(df) -> str:
@@ -31,11 +32,20 @@ def test_scan_reads_only_used_columns(spark, data_root):
 
 
 def test_cleaning_shuffles_twice_at_most_before_output(spark, data_root):
-    reg = jobs.register(spark, f"{data_root}/sf0.001")
+    raw = spark.read.parquet(f"{data_root}/sf0.001/deed_lines.parquet")
+    reg = to_engine_columns(raw.withColumnRenamed("millesime", "annee"))
     plan = sales.clean_sales(reg)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 2
 
 
+def test_register_is_spread_only_when_splits_are_fewer_than_cores(spark, data_root):
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(10).coalesce(1)
+    assert spread(few).rdd.getNumPartitions() == cores
+    many = spark.range(10).repartition(cores + 1)
+    assert spread(many).rdd.getNumPartitions() == cores + 1
+
+
 def test_approximate_counts_and_quantiles_within_bounds(spark, data_root):
     d = f"{data_root}/sf0.01"
     exact = {(r["annee"], r["departement"]): r["mutations"] for r in jobs.count_sales(spark, d).collect()}

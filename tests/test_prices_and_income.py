@@ -38,14 +38,17 @@ def test_even_median_and_first_named_commune(spark):
     assert row["commune"] == "B"
 
 
-def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
+@pytest.mark.parametrize("large_group", [100, 1_000_000])
+def test_exact_quantiles_match_numpy_with_a_hot_group(spark, large_group):
     rng = random.Random(5)
     data = [("hot", float(rng.randint(1, 500))) for _ in range(3000)]
     data += [(f"g{g}", float(rng.random() * 100)) for g in range(40) for _ in range(rng.randint(1, 9))]
     data += [("hot", None), (None, 1.0), (None, 3.0)]
     df = spark.createDataFrame(data, "k string, v double").repartition(5)
     got = {
-        r["k"]: r for r in exact_quantiles(df, ["k"], "v", {"q1": 0.25, "m": 0.5, "q3": 0.75}).collect()
+        r["k"]: r for r in exact_quantiles(
+            df, ["k"], "v", {"q1": 0.25, "m": 0.5, "q3": 0.75}, large_group=large_group
+        ).collect()
     }
     groups: dict = {}
     for k, v in data:
