@@ -18,7 +18,9 @@ from logis.config import DEFAULT_SETTINGS
 # white space allowed around it.
 PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space stripped around codes: space, tab, line feed, carriage return,
+# vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def _col(c: str | Column) -> Column:
@@ -26,8 +28,12 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_spaces(c: str | Column) -> Column:
-    """Remove leading and trailing white space (tabs included); null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space (tabs included); null stays null.
+
+    A character-set trim, not a regular expression: filters pushed down to
+    the scan evaluate it for every raw line.
+    """
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def empty_to_null(c: str | Column) -> Column:
@@ -58,7 +64,7 @@ def normalize_department(c: str | Column) -> Column:
 def pad_left(c: str | Column, width: int) -> Column:
     """Left-pad with zeros up to ``width`` characters; longer text is kept whole."""
     c = _col(c)
-    return F.when(F.length(c) < width, F.lpad(c, width, "0")).otherwise(c)
+    return F.lpad(c, F.greatest(F.length(c), F.lit(width)), F.lit("0"))
 
 
 def build_commune_code(department: str | Column, commune_number: str | Column) -> Column:
@@ -71,9 +77,10 @@ def build_commune_code(department: str | Column, commune_number: str | Column) -
     """
     dep = pad_left(strip_spaces(department), 2)
     com = pad_left(F.substring_index(strip_spaces(commune_number), ".", 1), 3)
-    return F.when(F.length(dep) == 3, F.concat(F.substring(dep, 1, 2), com)).otherwise(
-        F.concat(dep, com)
-    )
+    # A three-character department keeps its first two characters, any other
+    # keeps all of them.
+    keep = F.when(F.length(dep) == 3, F.lit(2)).otherwise(F.length(dep))
+    return F.concat(F.substring(dep, F.lit(1), keep), com)
 
 
 def parent_commune(

@@ -45,6 +45,8 @@ def test_parse_decimal_comma(spark, text, expected):
         ("971", "101", "97101"),
         ("2A", "4", "2A004"),
         ("91", "228.0", "91228"),
+        ("9999", "1", "9999001"),
+        ("", "5", "00005"),
         (" 91 ", " 228 ", "91228"),
         ("\t91", "228", "91228"),
         ("91", None, None),
