@@ -34,6 +34,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def escape_partition_value(value: str | None) -> str:
+    """Directory name of a partition value, as Spark writes it (null and empty alike)."""
     if value is None or value == "":
         return NULL_PARTITION
     return "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in value)
@@ -94,18 +95,25 @@ _SEP, _NULL = "\u0001", "\u0002"
 
 
 def _slice_code(annee: F.Column, departement: F.Column) -> F.Column:
+    # An empty partition value is stored as null, so both name the same slice.
     return F.concat(
-        F.coalesce(annee, F.lit(_NULL)), F.lit(_SEP), F.coalesce(departement, F.lit(_NULL))
+        F.coalesce(F.nullif(annee, F.lit("")), F.lit(_NULL)),
+        F.lit(_SEP),
+        F.coalesce(F.nullif(departement, F.lit("")), F.lit(_NULL)),
     )
 
 
+def _code(value: str | None) -> str:
+    return _NULL if value is None or value == "" else value
+
+
 def in_slices(slices: Sequence[tuple[str | None, str | None]]) -> F.Column:
     """Predicate on the partition columns only, so the scan prunes other slices.
 
     One set-membership test over an encoding of both columns (nulls
     included), which stays flat however many slices are listed.
     """
-    codes = sorted({f"{a if a is not None else _NULL}{_SEP}{d if d is not None else _NULL}" for a, d in slices})
+    codes = sorted({f"{_code(a)}{_SEP}{_code(d)}" for a, d in slices})
     if not codes:
         return F.lit(False)
     return _slice_code(F.col("annee"), F.col("departement")).isin(codes)

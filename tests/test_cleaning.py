@@ -175,9 +175,11 @@ def test_funnel_counts_never_rise(spark):
     assert values == [3, 2, 2, 2, 2, 1]
 
 
-def test_blank_department_is_null(spark):
+def test_department_is_stripped_and_empty_text_is_null(spark):
     from logis.sources.register import to_engine_columns
 
-    reg = register_rows(spark, {"code_departement": " \t"}, {"code_departement": " 2A "})
+    reg = register_rows(
+        spark, {"code_departement": " \t"}, {"code_departement": " 2A "}, {"code_departement": ""}
+    )
     got = [r["code_departement"] for r in to_engine_columns(reg).orderBy("line_no").collect()]
-    assert got == [None, "2A"]
+    assert got == ["", "2A", None]
