@@ -13,20 +13,21 @@ COMMUNE_KEY = ("annee", "departement", "code_commune", "type_local")
 STATS_KEY = ("annee", "departement", "type_local")
 
 
-def aggregate_by_commune(clean: DataFrame) -> DataFrame:
+def aggregate_by_commune(clean: DataFrame, stored_input: bool = False) -> DataFrame:
     """Count, mean and exact median of price per m2 per vintage, department, commune and type.
 
     The clean sales are materialised once, since both the hash aggregate and
-    the sorted quantile pass read them. Sales without a department or
+    the quantile passes read them; ``stored_input`` says they are already a
+    stored table and cheap to read again. Sales without a department or
     commune code are left out. The commune
     name is that of the group's lowest line carrying a name. Departments
     '1' and '01' stay different groups.
     """
-    keyed = materialize(
-        clean.where(F.col("departement").isNotNull() & F.col("code_commune").isNotNull()).select(
-            *COMMUNE_KEY, "line_no", "commune", "prix_m2"
-        )
+    keyed = clean.where(F.col("departement").isNotNull() & F.col("code_commune").isNotNull()).select(
+        *COMMUNE_KEY, "line_no", "commune", "prix_m2"
     )
+    if not stored_input:
+        keyed = materialize(keyed)
     sums = keyed.groupBy(*COMMUNE_KEY).agg(
         F.count("*").alias("nb_ventes"),
         F.avg("prix_m2").alias("prix_m2_moyen"),

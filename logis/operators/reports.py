@@ -13,16 +13,9 @@ from logis.config import DEFAULT_SETTINGS, Settings
 from logis.operators.joins import join_null_safe
 from logis.operators.sales import price_in_bounds, sales_of
 from logis.functions.expressions import price_per_m2
+from logis.schemas import FUNNEL_COUNTS
 
 SLICE = ("annee", "departement")
-FUNNEL_COUNTS = (
-    "lignes_brutes",
-    "lignes_ventes",
-    "mutations",
-    "mutations_logement_unique",
-    "ventes_avant_outliers",
-    "ventes_finales",
-)
 
 
 def funnel_from(register: DataFrame, sales: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:

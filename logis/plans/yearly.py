@@ -25,7 +25,7 @@ from logis.operators import quality, ranking
 from logis.operators.prices import aggregate_by_commune
 from logis.operators.reports import funnel_from
 from logis.operators.sales import clean_from_sales, register_rejects, sales_of
-from logis.schemas import CLEAN_SALES, COMMUNE_PRICES, MART, PURCHASING_POWER, REJECTS
+from logis.schemas import CLEAN_SALES, COMMUNE_PRICES, FUNNEL, MART, PURCHASING_POWER, REJECTS
 from logis.sources.store import (
     in_slices,
     read_departments,
@@ -126,20 +126,27 @@ def ingest_register(
     selected = select_departments(register, departments)
     if vintages is not None:
         selected = selected.where(F.col("annee").isin(list(vintages)))
-    processed = slices_of(selected.withColumnRenamed("code_departement", "departement"))
 
     sales = sales_of(selected, s).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # The funnel has one row per slice with register lines: exactly the
+        # processed slices. Computing it first also fills the sale cache.
+        funnel_rows = funnel_from(selected, sales, s).collect()
+        processed = [(r["annee"], r["departement"]) for r in funnel_rows]
         write_slices(clean_from_sales(sales, s), layout.clean_sales, CLEAN_SALES, processed)
-        funnel = funnel_from(selected, sales, s)
-        funnel = spark.createDataFrame(funnel.collect(), funnel.schema)
     finally:
         sales.unpersist()
+    funnel = spark.createDataFrame(funnel_rows, FUNNEL)
     if keep_rejects:
         write_slices(register_rejects(selected, s), layout.rejects, REJECTS, processed)
 
     stored_clean = read_slices(spark, layout.clean_sales, CLEAN_SALES).where(in_slices(processed))
-    write_slices(aggregate_by_commune(stored_clean), layout.commune_prices, COMMUNE_PRICES, processed)
+    write_slices(
+        aggregate_by_commune(stored_clean, stored_input=True),
+        layout.commune_prices,
+        COMMUNE_PRICES,
+        processed,
+    )
     prices = read_slices(spark, layout.commune_prices, COMMUNE_PRICES)
     return IngestResult(prices=prices, funnel=funnel, skipped=skipped)
 

@@ -110,6 +110,20 @@ REJECTS = T.StructType(
     ]
 )
 
+# Six cleaning counts per vintage and department, raw lines down to final sales.
+FUNNEL_COUNTS = (
+    "lignes_brutes",
+    "lignes_ventes",
+    "mutations",
+    "mutations_logement_unique",
+    "ventes_avant_outliers",
+    "ventes_finales",
+)
+FUNNEL = T.StructType(
+    [T.StructField("annee", S), T.StructField("departement", S)]
+    + [T.StructField(c, L) for c in FUNNEL_COUNTS]
+)
+
 # Partition columns of every stored table: one slice per vintage and department.
 SLICE = ("annee", "departement")
 
