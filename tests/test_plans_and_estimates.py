@@ -113,3 +113,20 @@ def test_baseline_matches_brute_force_medians(spark, data_root):
         values = by_group.get((r["code_commune"], r["type_local"])) or by_type[r["type_local"]]
         assert got[r["line_no"]] == pytest.approx(float(np.median(values)))
     clean.unpersist()
+
+
+def test_approximate_commune_median_rank_error_within_one_percent(spark, data_root):
+    clean = jobs.clean_sales(spark, f"{data_root}/sf0.01")
+    values: dict = {}
+    for r in clean.select("annee", "departement", "code_commune", "type_local", "prix_m2").collect():
+        if r[1] is not None and r[2] is not None:
+            values.setdefault((r[0], r[1], r[2], r[3]), []).append(r[4])
+    rows = estimates.approx_commune_median(clean).collect()
+    assert len(rows) == len(values)
+    for r in rows:
+        s = sorted(values[(r["annee"], r["departement"], r["code_commune"], r["type_local"])])
+        n = len(s)
+        assert r["nb_ventes"] == n
+        lo = s[max(1, math.floor(0.49 * n)) - 1]
+        hi = s[min(n, math.ceil(0.51 * n)) - 1]
+        assert lo <= r["prix_m2_median_approx"] <= hi
