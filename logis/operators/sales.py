@@ -268,10 +268,10 @@ def register_rejects(register: DataFrame, s: Settings = DEFAULT_SETTINGS) -> Dat
     parsed = parse_amounts(register)
     u = units(filter_positive_value(filter_sales(parsed, s)))
     sales = sale_summary(u, s)
+    # Bare-land pseudo-units keep their status too (their lines are rejected
+    # earlier as bare land), so both uses of the units are one computation.
     status = join_null_safe(
-        u.where(F.col("type_local").isNotNull()).select(
-            *SALE_KEY, F.col("rep.line_no").alias("rep_line")
-        ),
+        u.select(*SALE_KEY, F.col("rep.line_no").alias("rep_line")),
         sales.select(
             *SALE_KEY, "eligible", F.col("dwelling.line_no").alias("dwelling_line")
         ),

@@ -141,3 +141,38 @@ def test_stream_with_a_sale_across_batches_and_a_restart(spark, scratch):
     assert [(r["nb_ventes"], r["prix_m2_median"]) for r in prices] == [(1, pytest.approx(4000.0))]
     funnel = current_funnel(spark, layout).first()
     assert (funnel["lignes_brutes"], funnel["mutations"], funnel["mutations_logement_unique"]) == (3, 2, 1)
+
+
+def test_text_files_to_checked_mart(spark, scratch):
+    # Made-up register lines and incomes, written in the published text formats.
+    header = (
+        "Date mutation|No disposition|Nature mutation|Valeur fonciere|No voie|Voie|Commune|"
+        "Code departement|Code commune|Type local|Surface reelle bati|Nombre pieces principales"
+    )
+    lines = [header]
+    for i in range(25):
+        price = f"{240000 + 1000 * i},00"
+        lines.append(f"{i + 1:02d}/03/2025|000001|Vente|{price}|{i}|RUE A|EVRY|91|228|Appartement|60|3")
+        lines.append(f"{i + 1:02d}/03/2025|000001|Vente|{price}|{i}|RUE A|EVRY|91|228|Dépendance||0")
+    lines.append("01/04/2025|000001|Echange|100000,00|1|RUE B|EVRY|91|228|Maison|90|4")
+    register_path = f"{scratch}/register.txt"
+    with open(register_path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    income_path = f"{scratch}/indicators.csv"
+    with open(income_path, "w", encoding="utf-8") as fh:
+        fh.write("ID;NOM;Niveau géographique;Revenu médian (Insee FiLoSoFi 2021)\n")
+        fh.write("91228;Evry;Commune;22000\n91;Essonne;Département;26000\n")
+    register = read_register_csv(spark, register_path, "2025")
+    indicators = read_indicators_csv(spark, income_path)
+    layout = yearly.Layout(f"{scratch}/store", database="default")
+    result = yearly.run_affordability(register, indicators, layout, departments=["91"])
+    mart = result.mart.collect()
+    assert len(mart) == 1
+    row = mart[0]
+    assert (row["code_commune"], row["type_local"], row["nb_ventes"]) == ("91228", "Appartement", 25)
+    assert row["prix_m2_median"] == pytest.approx(252000 / 60)
+    assert row["surface_achetable_m2"] == pytest.approx(22000 / (252000 / 60))
+    assert row["rang_surface_achetable_idf"] == 1
+    assert all(r["violations"] == 0 for r in result.checks.collect())
+    funnel = result.funnel.first()
+    assert (funnel["lignes_brutes"], funnel["lignes_ventes"], funnel["ventes_finales"]) == (51, 50, 25)
