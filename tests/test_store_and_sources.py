@@ -176,3 +176,25 @@ def test_text_files_to_checked_mart(spark, scratch):
     assert all(r["violations"] == 0 for r in result.checks.collect())
     funnel = result.funnel.first()
     assert (funnel["lignes_brutes"], funnel["lignes_ventes"], funnel["ventes_finales"]) == (51, 50, 25)
+
+
+def test_replaying_a_micro_batch_changes_nothing(spark, scratch):
+    from logis.streaming.register_stream import process_batch
+
+    first = register_rows(spark, {}, {"no_disposition": "000002", "valeur_fonciere": "240000"})
+    second = register_rows(
+        spark, {}, {}, {"no_disposition": "000003", "valeur_fonciere": "180000"}
+    ).where("line_no = 3")
+    once, twice = StreamLayout(f"{scratch}/once"), StreamLayout(f"{scratch}/twice")
+    process_batch(first, 0, once)
+    process_batch(second, 1, once)
+    process_batch(first, 0, twice)
+    process_batch(second, 1, twice)
+    process_batch(second, 1, twice)
+    assert sorted(map(tuple, current_prices(spark, once).collect())) == sorted(
+        map(tuple, current_prices(spark, twice).collect())
+    )
+    assert sorted(map(tuple, current_funnel(spark, once).collect())) == sorted(
+        map(tuple, current_funnel(spark, twice).collect())
+    )
+    assert current_prices(spark, twice).first()["nb_ventes"] == 3
