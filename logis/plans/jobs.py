@@ -16,7 +16,7 @@ from logis.config import DEFAULT_SETTINGS as S
 from logis.functions import expressions as X
 from logis.operators import estimates, income, prices, quality, ranking, reports, sales
 from logis.plans import yearly
-from logis.schemas import CLEAN_SALES, COMMUNE_PRICES, PURCHASING_POWER, REJECTS, column_names
+from logis.schemas import CLEAN_SALES, COMMUNE_PRICES, REJECTS, column_names
 from logis.sources.indicators import read_indicators
 from logis.sources.register import read_register
 from logis.sources.store import (
