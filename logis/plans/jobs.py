@@ -104,7 +104,7 @@ def union_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register rows of the default departments (stripped exact text); absent ones are reported."""
     reg = register(spark, data_dir)
-    yearly.missing_departments(reg, S.departments)
+    yearly.report_missing_departments(reg, S.departments)
     return yearly.select_departments(reg, S.departments).select(
         "line_no", "annee", F.col("code_departement").alias("departement")
     )

@@ -95,6 +95,16 @@ def missing_departments(register: DataFrame, departments: Sequence[str]) -> list
     return [d for d in departments if d not in present]
 
 
+def report_missing_departments(register: DataFrame, departments: Sequence[str]) -> list[str]:
+    """Log and warn about requested departments without register rows; return them."""
+    skipped = missing_departments(register, departments)
+    for dep in skipped:
+        msg = f"department {dep!r} has no register row; skipped"
+        log.warning(msg)
+        warnings.warn(msg, stacklevel=3)
+    return skipped
+
+
 @dataclass
 class IngestResult:
     prices: DataFrame
@@ -118,11 +128,7 @@ def ingest_register(
     stored table read back; the funnel holds the six counts per slice.
     """
     spark = register.sparkSession
-    skipped = missing_departments(register, departments) if departments is not None else []
-    for dep in skipped:
-        msg = f"department {dep!r} has no register row; skipped"
-        log.warning(msg)
-        warnings.warn(msg, stacklevel=2)
+    skipped = report_missing_departments(register, departments) if departments is not None else []
     selected = select_departments(register, departments)
     if vintages is not None:
         selected = selected.where(F.col("annee").isin(list(vintages)))

@@ -198,3 +198,16 @@ def test_replaying_a_micro_batch_changes_nothing(spark, scratch):
         map(tuple, current_funnel(spark, twice).collect())
     )
     assert current_prices(spark, twice).first()["nb_ventes"] == 3
+
+
+def test_select_departments_reports_absent_codes(spark):
+    from logis.sources.register import to_engine_columns
+
+    reg = to_engine_columns(
+        register_rows(spark, {}, {"code_departement": " 75 "}, {"code_departement": "1"})
+    )
+    with pytest.warns(UserWarning, match="'77'"):
+        skipped = yearly.report_missing_departments(reg, ["75", "77", "91", "01"])
+    assert skipped == ["77", "01"]
+    kept = yearly.select_departments(reg, ["75", "91", "01"]).collect()
+    assert sorted(r["code_departement"] for r in kept) == ["75", "91"]
