@@ -206,8 +206,12 @@ def test_select_departments_reports_absent_codes(spark):
     reg = to_engine_columns(
         register_rows(spark, {}, {"code_departement": " 75 "}, {"code_departement": "1"})
     )
-    with pytest.warns(UserWarning, match="'77'"):
+    with pytest.warns(UserWarning) as record:
         skipped = yearly.report_missing_departments(reg, ["75", "77", "91", "01"])
     assert skipped == ["77", "01"]
+    assert sorted(str(w.message) for w in record) == [
+        "department '01' has no register row; skipped",
+        "department '77' has no register row; skipped",
+    ]
     kept = yearly.select_departments(reg, ["75", "91", "01"]).collect()
     assert sorted(r["code_departement"] for r in kept) == ["75", "91"]
