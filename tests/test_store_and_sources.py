@@ -209,7 +209,7 @@ def test_select_departments_reports_absent_codes(spark):
     with pytest.warns(UserWarning) as record:
         skipped = yearly.report_missing_departments(reg, ["75", "77", "91", "01"])
     assert skipped == ["77", "01"]
-    assert sorted(str(w.message) for w in record) == [
+    assert sorted(str(w.message) for w in record if w.category is UserWarning) == [
         "department '01' has no register row; skipped",
         "department '77' has no register row; skipped",
     ]
