@@ -112,12 +112,20 @@ def units(rows: DataFrame) -> DataFrame:
     """One row per unit of each sale, from positive-price sale rows.
 
     Bare-land rows form units with a null type; they never count as dwelling
-    or other, but they carry the sale's lowest line. ``rep`` is the unit's
-    representative line (lowest ``line_no``) with its commune name.
+    or other, but they carry the sale's lowest line. ``rep_line`` is the
+    unit's representative line (lowest ``line_no``). Only fixed-width values
+    are aggregated, so Spark hash-aggregates with map-side combining.
     """
-    return rows.groupBy(*SALE_KEY, *UNIT_COLUMNS).agg(
-        F.min(F.struct("line_no", "commune")).alias("rep")
-    )
+    return rows.groupBy(*SALE_KEY, *UNIT_COLUMNS).agg(F.min("line_no").alias("rep_line"))
+
+
+def _dwelling_type(s: Settings) -> Column:
+    """Type of the sale's one dwelling, from per-type unit counts (no text in the buffer)."""
+    expr = None
+    for t in s.dwelling_types:
+        cond = F.col(f"_n_{t}") == 1
+        expr = F.when(cond, F.lit(t)) if expr is None else expr.when(cond, F.lit(t))
+    return expr
 
 
 def sale_summary(unit_rows: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -126,29 +134,34 @@ def sale_summary(unit_rows: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFr
     ``sale_line`` is the lowest ``line_no`` of the sale's rows and serves as
     the sale's identity. ``n_unites`` counts typed units, ``n_logements``
     dwellings and ``n_autres`` units that are neither dwelling nor
-    outbuilding. ``dwelling`` is the lowest dwelling unit, which is the only
-    one when the sale is eligible.
+    outbuilding. ``dwelling`` holds the representative line, type and
+    surface of the dwelling unit, meaningful when the sale has exactly one.
     """
     t = F.col("type_local")
+    dwell = is_dwelling(t, s)
+    summary = unit_rows.groupBy(*SALE_KEY).agg(
+        F.min("rep_line").alias("sale_line"),
+        F.count_if(t.isNotNull()).alias("n_unites"),
+        F.count_if(dwell).alias("n_logements"),
+        F.count_if(is_other_unit(t, s)).alias("n_autres"),
+        F.min(F.when(dwell, F.col("rep_line"))).alias("_line"),
+        F.max(F.when(dwell, F.col("surface_reelle_bati"))).alias("_surface"),
+        *[F.count_if(t == d).alias(f"_n_{d}") for d in s.dwelling_types],
+    )
+    eligible = (F.col("n_logements") == 1) & (F.col("n_autres") == 0)
     dwelling = F.struct(
-        F.col("rep.line_no").alias("line_no"),
-        F.col("rep.commune").alias("commune"),
-        F.col("type_local"),
-        F.col("surface_reelle_bati"),
-        F.col("nombre_pieces_principales"),
+        F.col("_line").alias("line_no"),
+        _dwelling_type(s).alias("type_local"),
+        F.col("_surface").alias("surface_reelle_bati"),
     )
-    return (
-        unit_rows.groupBy(*SALE_KEY)
-        .agg(
-            F.min("rep.line_no").alias("sale_line"),
-            F.count_if(t.isNotNull()).alias("n_unites"),
-            F.count_if(is_dwelling(t, s)).alias("n_logements"),
-            F.count_if(is_other_unit(t, s)).alias("n_autres"),
-            F.min(F.when(is_dwelling(t, s), dwelling)).alias("dwelling"),
-        )
-        .withColumn(
-            "eligible", (F.col("n_logements") == 1) & (F.col("n_autres") == 0)
-        )
+    return summary.select(
+        *SALE_KEY,
+        "sale_line",
+        "n_unites",
+        "n_logements",
+        "n_autres",
+        dwelling.alias("dwelling"),
+        eligible.alias("eligible"),
     )
 
 
@@ -180,7 +193,7 @@ def dedup_units(register: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFram
     u = units(positive_sale_rows(register, s))
     ids = sale_summary(u, s).select(*SALE_KEY, "sale_line")
     typed = u.where(F.col("type_local").isNotNull()).select(
-        *SALE_KEY, "type_local", F.col("rep.line_no").alias("line_no")
+        *SALE_KEY, "type_local", F.col("rep_line").alias("line_no")
     )
     return join_null_safe(typed, ids, SALE_KEY).select("line_no", "sale_line", "type_local")
 
@@ -216,11 +229,18 @@ def keep_single_dwelling(register: DataFrame, s: Settings = DEFAULT_SETTINGS) ->
     )
 
 
-def clean_from_sales(sales: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Clean sales from a sale summary: eligible, positive surface, price within bounds."""
+def clean_from_sales(
+    sales: DataFrame, register: DataFrame, s: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Clean sales from a sale summary: eligible, positive surface, price within bounds.
+
+    The dwelling's commune name and room count are text, so they are not
+    carried through the aggregations; they are fetched from the register by
+    the dwelling's (unique) line number, for the kept sales only.
+    """
     d = F.col("dwelling")
     prix = price_per_m2("valeur_fonciere", d["surface_reelle_bati"])
-    return (
+    kept = (
         sales.where(F.col("eligible") & (d["surface_reelle_bati"] > 0))
         .withColumn("prix_m2", prix)
         .where(price_in_bounds(F.col("prix_m2"), s))
@@ -229,21 +249,36 @@ def clean_from_sales(sales: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFr
             "annee",
             F.col("code_departement").alias("departement"),
             build_commune_code("code_departement", "code_commune_dvf").alias("code_commune"),
-            d["commune"].alias("commune"),
             "date_mutation",
             "no_disposition",
             d["type_local"].alias("type_local"),
             "valeur_fonciere",
             d["surface_reelle_bati"].alias("surface_reelle_bati"),
-            d["nombre_pieces_principales"].alias("nombre_pieces_principales"),
             "prix_m2",
         )
     )
+    text = register.where(is_dwelling(F.col("type_local"), s)).select(
+        "line_no", "commune", "nombre_pieces_principales"
+    )
+    return kept.join(text, "line_no", "inner").select(
+        "line_no",
+        "annee",
+        "departement",
+        "code_commune",
+        "commune",
+        "date_mutation",
+        "no_disposition",
+        "type_local",
+        "valeur_fonciere",
+        "surface_reelle_bati",
+        "nombre_pieces_principales",
+        "prix_m2",
+    )
 
 
 def clean_sales(register: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per single-dwelling sale with its price per m2, for every vintage and department."""
-    return clean_from_sales(sales_of(register, s), s)
+    return clean_from_sales(sales_of(register, s), register, s)
 
 
 REJECT_REASONS = (
@@ -271,7 +306,7 @@ def register_rejects(register: DataFrame, s: Settings = DEFAULT_SETTINGS) -> Dat
     # Bare-land pseudo-units keep their status too (their lines are rejected
     # earlier as bare land), so both uses of the units are one computation.
     status = join_null_safe(
-        u.select(*SALE_KEY, F.col("rep.line_no").alias("rep_line")),
+        u.select(*SALE_KEY, "rep_line"),
         sales.select(
             *SALE_KEY, "eligible", F.col("dwelling.line_no").alias("dwelling_line")
         ),

@@ -139,7 +139,9 @@ def ingest_register(
         # processed slices. Computing it first also fills the sale cache.
         funnel_rows = funnel_from(selected, sales, s).collect()
         processed = [(r["annee"], r["departement"]) for r in funnel_rows]
-        write_slices(clean_from_sales(sales, s), layout.clean_sales, CLEAN_SALES, processed)
+        write_slices(
+            clean_from_sales(sales, selected, s), layout.clean_sales, CLEAN_SALES, processed
+        )
     finally:
         sales.unpersist()
     funnel = spark.createDataFrame(funnel_rows, FUNNEL)
