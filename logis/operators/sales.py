@@ -122,8 +122,8 @@ def units(rows: DataFrame) -> DataFrame:
 def _dwelling_type(s: Settings) -> Column:
     """Type of the sale's one dwelling, from per-type unit counts (no text in the buffer)."""
     expr = None
-    for t in s.dwelling_types:
-        cond = F.col(f"_n_{t}") == 1
+    for i, t in enumerate(s.dwelling_types):
+        cond = F.col(f"_n_type{i}") == 1
         expr = F.when(cond, F.lit(t)) if expr is None else expr.when(cond, F.lit(t))
     return expr
 
@@ -146,7 +146,7 @@ def sale_summary(unit_rows: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFr
         F.count_if(is_other_unit(t, s)).alias("n_autres"),
         F.min(F.when(dwell, F.col("rep_line"))).alias("_line"),
         F.max(F.when(dwell, F.col("surface_reelle_bati"))).alias("_surface"),
-        *[F.count_if(t == d).alias(f"_n_{d}") for d in s.dwelling_types],
+        *[F.count_if(t == d).alias(f"_n_type{i}") for i, d in enumerate(s.dwelling_types)],
     )
     eligible = (F.col("n_logements") == 1) & (F.col("n_autres") == 0)
     dwelling = F.struct(

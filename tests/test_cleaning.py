@@ -183,3 +183,13 @@ def test_department_is_stripped_and_empty_text_is_null(spark):
     )
     got = [r["code_departement"] for r in to_engine_columns(reg).orderBy("line_no").collect()]
     assert got == ["", "2A", None]
+
+
+def test_configured_dwelling_types_with_dots(spark):
+    from logis.config import Settings
+
+    shop = "Local industriel. commercial ou assimilé"
+    settings = Settings(dwelling_types=("Appartement", "Maison", shop))
+    reg = register_rows(spark, {"type_local": shop, "surface_reelle_bati": "50"})
+    rows = sales.clean_sales(reg, settings).collect()
+    assert [(r["type_local"], r["prix_m2"]) for r in rows] == [(shop, 6000.0)]
