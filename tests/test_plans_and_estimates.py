@@ -130,3 +130,9 @@ def test_approximate_commune_median_rank_error_within_one_percent(spark, data_ro
         lo = s[max(1, math.floor(0.49 * n)) - 1]
         hi = s[min(n, math.ceil(0.51 * n)) - 1]
         assert lo <= r["prix_m2_median_approx"] <= hi
+
+
+def test_income_joins_broadcast_the_small_income_side(spark, data_root):
+    plan = _plan(jobs.purchasing_power(spark, f"{data_root}/sf0.01"))
+    assert plan.count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in plan
