@@ -423,8 +423,15 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation count of each of the thirteen checks on the fresh staging and mart."""
-    return quality.run_data_checks(*_fresh_models(spark, data_dir))
+    """Violation count of each of the thirteen checks on the fresh staging and mart.
+
+    The run fails with ``DataQualityError`` when any check has violations;
+    otherwise the thirteen-row report is returned.
+    """
+    report = quality.run_data_checks(*_fresh_models(spark, data_dir))
+    report = spark.createDataFrame(report.collect(), report.schema)
+    quality.assert_checks_pass(report)
+    return report
 
 
 def department_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
