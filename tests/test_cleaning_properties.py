@@ -12,6 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from logis.operators import reports, sales
+from logis.sources.register import to_engine_columns
 from tests.rows import register_rows
 
 PLAIN = re.compile(r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
@@ -90,7 +91,8 @@ REGISTER = st.lists(st.tuples(LINE, st.integers(1, 2)), min_size=1, max_size=10)
 def test_cleaning_matches_brute_force(spark, generated):
     changes = [line for line, copies in generated for _ in range(copies)]
     lines = [(i, dict({"annee": "2025"}, **c)) for i, c in enumerate(changes, start=1)]
-    reg = register_rows(spark, *changes)
+    # Through the reader's own transformation, which strips the department.
+    reg = to_engine_columns(register_rows(spark, *changes))
     expected, n_sales, n_eligible, n_surface = brute_force(lines)
     got = {r["line_no"]: r["prix_m2"] for r in sales.clean_sales(reg).collect()}
     assert got.keys() == expected.keys()
