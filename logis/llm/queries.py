@@ -6,10 +6,18 @@ read here and know nothing of folders.
 
 from __future__ import annotations
 
+import os
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logis.llm import pieces, token_store
 from logis.llm.exact_duplicates import exact_duplicates
 from logis.llm.near_duplicates import near_duplicates
+from logis.sources.store import work_root
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +32,43 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest document it links to, directly or through others."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def piece_encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them restores its whole text."""
+    vocabulary = pieces.Vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = pieces.decode(pieces.encode(docs, vocabulary), vocabulary, text_col="decoded")
+    return decoded.select(
+        "doc_id",
+        "piece_ids",
+        F.size("piece_ids").alias("n_pieces"),
+        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored"),
+    )
+
+
+def token_store_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in the binary store, and a checksum of the ids read back from there.
+
+    Positions and sizes come from the store's index by document id.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = _table(spark, data_dir, "documents")
+    store = token_store.write_store(docs, work_root(spark, "token-store"), tokenizer_file)
+
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = pa.array([zlib.crc32(ids.as_buffer()) for ids in batch.column("ids")], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], sums], ["doc_id", "shard", "offset", "ids_crc32"])
+
+    stored = token_store.scan(spark, store).mapInArrow(
+        checksums, "doc_id long, shard int, offset long, ids_crc32 long"
+    )
+    return (
+        token_store.locate(spark, store, docs)
+        .join(stored, ["doc_id", "shard", "offset"])
+        .join(F.broadcast(token_store.shard_starts(spark, store)), "shard")
+        .select(
+            "doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), F.col("size").alias("n_tokens"), "ids_crc32"
+        )
+    )
