@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logis.llm import pieces, token_store
+from logis.llm import pieces, token_store, warc
 from logis.llm.exact_duplicates import exact_duplicates
 from logis.llm.near_duplicates import near_duplicates
 from logis.sources.store import work_root
@@ -72,3 +72,21 @@ def token_store_documents(spark: SparkSession, data_dir: str, tokenizer_file: st
             "doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), F.col("size").alias("n_tokens"), "ids_crc32"
         )
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as read back from the web archives it was written to, with the capture that holds its payload."""
+    path = f"{work_root(spark, 'archives')}/warc"
+    warc.write_archives(_table(spark, data_dir, "pages"), path)
+    captures = warc.assemble(warc.read_records(spark, path))
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+):", 1).try_cast("long")
+    return captures.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+        "target_uri",
+        F.col("request.content").alias("request"),
+        F.size("metadata").alias("n_metadata"),
+    )
