@@ -1,6 +1,6 @@
 """SentencePiece byte-pair encoding and decoding through a suffix array over batches of text.
 
-A batch's distinct words are concatenated and indexed by a suffix array.
+The words of a batch that were not met before are concatenated and indexed by a suffix array.
 Every vocabulary piece is looked up in it by binary search, which gives all
 its occurrences as one range. The occurrences become edges from start to end
 position, stored by position; relaxing then joins neighbouring symbols along
@@ -11,6 +11,7 @@ dummy space and no further normalisation.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import re
 from collections.abc import Iterator
@@ -20,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from logis.llm.arrays import gather_rows, text_batches
+from logis.llm.arrays import WordTable, gather_rows, small_batches
 
-# Characters of text handled at once; a longer text is a batch of its own.
-BATCH_CHARS = 8_000_000
+# Bytes of text, or ids, handled at once; a longer text is a batch of its own.
+BATCH_SIZE = 1 << 20
+# Distinct words a Python worker remembers from one batch to the next.
+KNOWN_WORDS = 1 << 17
 # Words up to this length are relaxed together, longer ones one by one with a queue.
 LOCKSTEP_CHARS = 64
 _CHARS_PER_KEY = 4
@@ -40,6 +43,7 @@ class Vocabulary:
 
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.vocab_size())
+        self.key = hashlib.sha256(model.serialized_model_proto()).hexdigest()
         self.pieces = [model.id_to_piece(i).replace(_SPACE, " ") for i in ids]
         self.scores = np.array([model.get_score(i) for i in ids], np.float64)
         self.special = np.array([model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in ids])
@@ -194,9 +198,10 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.index = vocabulary, _Index(vocabulary)
+        self.table = WordTable(self._words, KNOWN_WORDS)
 
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of distinct words one after the other, and where each word's ids begin."""
+        """Piece ids of distinct words one after the other, and the number of ids of each."""
         points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         table, scores = self.index.edges(points), self.vocabulary.scores
@@ -218,23 +223,22 @@ class Encoder:
             ids = np.repeat(ids, counts)
             ids[~known] = self.vocabulary.byte_ids[raw]
         per_word = np.bincount(np.searchsorted(ends, starts, side="right"), counts, len(words))
-        return ids, np.concatenate(([0], np.cumsum(per_word))).astype(np.int64)
+        return ids, per_word.astype(np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and the number of ids of each text."""
-        numbers: dict[str, int] = {}
-        spans, used = [], []
-        for text in texts:
-            words = _WORD.findall(" " + text.replace(_SPACE, " ")) if text else ()
-            spans.append(len(words))
-            used += [numbers.setdefault(word, len(numbers)) for word in words]
-        if not used:
-            return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
-        ids, offsets = self._words(list(numbers))
-        ids, counts = gather_rows(ids, offsets, np.array(used))
-        before = np.concatenate(([0], np.cumsum(counts)))
-        ends = np.cumsum(spans)
-        return ids, before[ends] - before[ends - np.array(spans)]
+        return self.table.encode(_WORD.findall(" " + t.replace(_SPACE, " ")) if t else [] for t in texts)
+
+
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def _worker_encoder(vocabulary: Vocabulary) -> Encoder:
+    """One encoder per Python worker, which goes on to later tasks with the words it knows."""
+    if vocabulary.key not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[vocabulary.key] = Encoder(vocabulary)
+    return _ENCODERS[vocabulary.key]
 
 
 def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType, make) -> DataFrame:
@@ -244,7 +248,7 @@ def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType, make)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         column = make()
-        for batch in batches:
+        for batch in small_batches(batches, source, BATCH_SIZE):
             made = column(batch.column(batch.schema.get_field_index(source)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), made], [*kept, name])
 
@@ -258,14 +262,12 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_co
     """
 
     def make():
-        encoder = Encoder(vocabulary)
+        encoder = _worker_encoder(vocabulary)
 
         def column(texts: pa.Array) -> pa.Array:
-            parts = [encoder.encode(batch) for batch in text_batches(texts.to_pylist(), BATCH_CHARS)]
-            ids = np.concatenate([p[0] for p in parts] or [np.empty(0, np.int32)])
-            ends = np.cumsum(np.concatenate([p[1] for p in parts] or [np.empty(0, np.int64)]))
-            offsets = np.concatenate(([0], ends)).astype(np.int32)
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
+            ids, counts = encoder.encode([text or "" for text in texts.to_pylist()])
+            offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
 
         return column
 

@@ -6,6 +6,7 @@ read here and know nothing of folders.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -14,9 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logis.llm import pieces, token_store, warc
+from logis.llm import chat, pieces, token_store, warc
+from logis.llm.decontamination import find_benchmark_items
 from logis.llm.exact_duplicates import exact_duplicates
 from logis.llm.near_duplicates import near_duplicates
+from logis.llm.resampling import select_quality
+from logis.llm.url_filter import judge_urls
 from logis.sources.store import work_root
 
 
@@ -90,3 +94,53 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("request.content").alias("request"),
         F.size("metadata").alias("n_metadata"),
     )
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Checksums of every formatted conversation's turns and trained texts, read back from the formatted text."""
+    formatted = chat.format_conversations(chat.threads(conversations))
+    conv_type = conversations.schema["conv_id"].dataType.simpleString()
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "text"]
+
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("loss_spans").to_pylist()):
+                turns = chat.parse_turns(text)
+                trained = "".join(chat.restore(text[s["start"] : s["start"] + s["length"]]) for s in spans)
+                said = "".join(f"{role}\n{body}\n" for role, body in turns)
+                digest = lambda value: hashlib.sha256(value.encode()).hexdigest()
+                rows.append((len(turns), digest(said), len(trained), digest(trained), len(text), text))
+            columns = [pa.array(c) for c in zip(*rows)] if rows else []
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column("tree_id"), *columns], names)
+
+    return formatted.mapInArrow(
+        read_back,
+        f"conv_id {conv_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+        "formatted_chars long, text string",
+    )
+
+
+def benchmark_items_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, as it is or with other numbers, names or units."""
+    return find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def quality_selected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance as good text, and whether the weighted draw keeps it."""
+    return select_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by a rule or by how it is written."""
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)

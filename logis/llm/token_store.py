@@ -16,29 +16,34 @@ A store is a folder with two tables:
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logis.llm.arrays import gather_rows, text_batches
+from logis.llm.arrays import WordTable, small_batches
 
 # Ids after which a block is closed; a longer document has a block of its own.
 BLOCK_IDS = 1 << 20
 # Average number of keys per index bucket; hashing keeps the real number close to it.
 BUCKET_KEYS = 1 << 16
-# Characters tokenized at a time; a longer text is a batch of its own.
-BATCH_CHARS = 1 << 22
-# Distinct words a task remembers before it starts afresh.
+# Bytes of text tokenized at a time; a longer text is a batch of its own.
+BATCH_BYTES = 1 << 20
+# Distinct words a Python worker remembers from one batch to the next.
 KNOWN_WORDS = 1 << 19
-_CUT = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
+_WORDS_AT_ONCE = 10_000
+# The split pattern of byte-level byte-pair tokenizers: contractions, letters, numbers, other characters, white space.
+_WORD = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 
 _BLOCKS = "shard int, block int, ids binary, doc_ids array<long>, offsets array<long>, sizes array<long>"
 _INDEX = (
@@ -61,11 +66,10 @@ class TokenStore:
 
 
 class WordTokenizer:
-    """Tokenizes texts word by word, each distinct word once.
+    """Tokenizes texts with a byte-level byte-pair tokenizer, each distinct word once.
 
-    A text is cut at every single space between two letters or digits, where
-    byte-level byte-pair tokenizers always end one word and begin the next,
-    so the ids equal those of the whole text.
+    Such tokenizers split a text by a fixed pattern first and never join across
+    its pieces, so tokenizing the pieces gives the ids of the whole text.
     """
 
     def __init__(self, definition: str):
@@ -74,37 +78,26 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # control strings inside a text are ordinary text
-        self._forget()
+        self.words = WordTable(self._tokenize, KNOWN_WORDS)
 
-    def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids, self.offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = [], []
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            encoded = self.tokenizer.encode_batch_fast(words[at : at + _WORDS_AT_ONCE], add_special_tokens=False)
+            parts = [e.ids for e in encoded]
+            ids.append(np.fromiter(chain.from_iterable(parts), np.int32))
+            counts += map(len, parts)
+        return np.concatenate(ids), np.array(counts)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and the number of ids of each text."""
-        if len(self.numbers) > KNOWN_WORDS:
-            self._forget()
-        numbers, known = self.numbers, len(self.numbers)
-        used, spans = [], []
-        for text in texts:
-            first, *others = _CUT.split(text)
-            used.append(numbers.setdefault(first, len(numbers)))
-            used += [numbers.setdefault(" " + word, len(numbers)) for word in others]
-            spans.append(len(others) + 1)
-        new = [e.ids for e in self.tokenizer.encode_batch_fast(list(islice(numbers, known, None)), add_special_tokens=False)]
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(new), np.uint32)))
-        ends = self.offsets[-1] + np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
-        self.offsets = np.concatenate((self.offsets, ends))
-        ids, counts = gather_rows(self.ids, self.offsets, np.array(used, np.int64))
-        ends, before = np.cumsum(spans), np.concatenate(([0], np.cumsum(counts)))
-        return ids, before[ends] - before[ends - np.array(spans)]
-
-
-def tokenized(tokenizer: WordTokenizer, texts: list[str | None]) -> Iterator[np.ndarray]:
-    """The ids of each text; null counts as empty."""
-    for batch in text_batches(texts, BATCH_CHARS):
-        ids, counts = tokenizer.encode(batch)
-        yield from np.split(ids, np.cumsum(counts)[:-1])
+        return self.words.encode(map(_WORD.findall, texts))
+
+
+@lru_cache(maxsize=1)
+def _worker_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per Python worker, which goes on to later tasks with the words it knows."""
+    return WordTokenizer(definition)
 
 
 def write_blocks(
@@ -118,7 +111,7 @@ def write_blocks(
     id_bytes = 2 if max(Tokenizer.from_str(definition).get_vocab_size() - 1, end_id) < 1 << 16 else 4
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = _worker_tokenizer(definition)
         shard, block, offset = TaskContext.get().partitionId(), 0, 0
         payload, doc_ids, offsets, sizes, held = [], [], [], [], 0
 
@@ -134,9 +127,9 @@ def write_blocks(
             [("shard", pa.int32()), ("block", pa.int32()), ("ids", pa.binary()),
              ("doc_ids", longs), ("offsets", longs), ("sizes", longs)]
         )
-        for batch in batches:
-            encoded = tokenized(tokenizer, batch.column(1).to_pylist())
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoded):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
+            encoded, counts = tokenizer.encode([text or "" for text in batch.column(1).to_pylist()])
+            for doc_id, ids in zip(batch.column(0).to_pylist(), np.split(encoded, np.cumsum(counts)[:-1])):
                 payload.append(np.append(ids, end_id).astype(f"<u{id_bytes}").tobytes())
                 doc_ids.append(doc_id)
                 offsets.append(offset)

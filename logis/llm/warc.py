@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logis.sources.store import materialize
+
 # Payloads shorter than this are always stored in full.
 MIN_REVISIT_BYTES = 1000
 # Upper bound of records per file, which keeps files well below the size one row can hold.
@@ -177,9 +179,11 @@ def assemble(records: DataFrame) -> DataFrame:
     are left out. Records that repeat an identifier count once.
     """
     is_capture = F.col("record_type").isin(*_CAPTURES)
-    links = records.select("record_id", is_capture.alias("capture"), F.explode("concurrent_to").alias("other")).distinct()
     captures = records.where(is_capture)
-    names = captures.select(F.col("record_id").alias("other")).distinct()
+    # Identifiers alone are read once and kept; the joins below use them several times.
+    named = materialize(records.select("record_id", is_capture.alias("capture"), "concurrent_to"))
+    links = named.select("record_id", "capture", F.explode("concurrent_to").alias("other")).distinct()
+    names = named.where("capture").select(F.col("record_id").alias("other")).distinct()
     direct = (
         links.where("not capture").join(names, "other").select("record_id", F.col("other").alias("capture_id"))
     ).unionByName(links.where("capture").select(F.col("other").alias("record_id"), F.col("record_id").alias("capture_id")))

@@ -37,7 +37,7 @@ def test_ids_equal_the_library(model_file):
 
 
 def test_round_trip_keeps_other_columns(spark, model_file, monkeypatch):
-    monkeypatch.setattr(pieces, "BATCH_CHARS", 500)
+    monkeypatch.setattr(pieces, "BATCH_SIZE", 500)
     texts = [t for t in odd_texts() if "▁" not in t]
     rows = [(i, t, "kept") for i, t in enumerate([*texts, None, texts[-1]])]
     df = spark.createDataFrame(rows, "doc_id long, text string, piece_ids string")
