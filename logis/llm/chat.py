@@ -1,8 +1,8 @@
 """Conversations for training, taken from trees of replies.
 
-Messages name the message they answer. Self-joins double the known stretch
-of every message's ancestry until it reaches the root, so a thread of a
-thousand turns takes ten rounds. The paths from root to leaf are ranked by
+Messages name the message they answer. Each self-join doubles the distance
+over which ancestors are known, so a thread of a thousand turns takes ten
+rounds. The paths from root to leaf are ranked by
 their mean score, and the best ones are written out with a template:
 
     <|turn|>role
@@ -62,60 +62,66 @@ def parse_turns(text: str) -> list[tuple[str, str]]:
     return [(line(role), restore(body)) for role, body in _TURN.findall(text)]
 
 
+def _ancestors(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Tables of each message's 1st, 2nd, 4th, 8th ... ancestor, and the messages that never reach a root.
+
+    Each table comes from joining the one before with itself, and holds only
+    messages that have such an ancestor.
+    """
+    known = nodes.select("tree_id", F.col("message_id").alias("up"))
+    up = nodes.select("tree_id", F.col("message_id").alias("node"), F.col("parent_id").alias("up"))
+    up, total, tables = materialize(up.join(known, ["tree_id", "up"], "left_semi")), nodes.count(), []
+    while 1 << len(tables) <= total and not up.isEmpty():
+        tables.append(up)
+        upper = up.select("tree_id", F.col("node").alias("up"), F.col("up").alias("next"))
+        up = materialize(up.join(upper, ["tree_id", "up"]).select("tree_id", "node", F.col("next").alias("up")))
+    return tables, up.select("tree_id", F.col("node").alias("leaf"))
+
+
 def reply_paths(messages: DataFrame) -> DataFrame:
-    """Every path from a root to a leaf: ``tree_id``, ``leaf``, ``path`` (message ids, root first) and ``score``.
+    """Every path from a root to a leaf, a row per message on it: ``tree_id``, ``leaf``, ``message_id``, ``back``.
 
-    ``messages`` has ``tree_id``, ``message_id``, ``parent_id`` and ``score``.
-    A message without a parent in its tree is a root. Messages in a circle
-    lead to no root and are left out; a null score counts as 0; of rows that
-    repeat a message id, one counts.
+    ``back`` counts the steps from the leaf. ``messages`` has ``tree_id``,
+    ``message_id`` and ``parent_id``. A message without a parent in its tree is
+    a root. Messages in a circle, or below one, lead to no root and are left
+    out; of rows that repeat a message id, one counts.
     """
-    nodes = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
-    nodes = materialize(nodes.where("tree_id is not null and message_id is not null").dropDuplicates(["tree_id", "message_id"]))
-    known = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
-    state = materialize(
-        nodes.join(known, ["tree_id", "parent_id"], "left").select(
-            "tree_id",
-            F.col("message_id").alias("leaf"),
-            F.when(F.col("known"), F.col("parent_id")).alias("above"),
-            F.array("message_id").alias("path"),
-            "score",
-        )
-    )
-    while not state.where("above is not null").isEmpty():
-        upper = state.select(
-            "tree_id", F.col("leaf").alias("above"), F.col("above").alias("next"),
-            F.col("path").alias("head"), F.col("score").alias("head_score"),
-        )
-        joined = state.join(upper, ["tree_id", "above"], "left")
-        state = materialize(
-            joined.select(
-                "tree_id",
-                "leaf",
-                F.col("next").alias("above"),
-                F.when(F.col("head").isNull(), F.col("path")).otherwise(F.concat("head", "path")).alias("path"),
-                (F.col("score") + F.coalesce("head_score", F.lit(0.0))).alias("score"),
-            ).where("above is null or not array_contains(path, above)")
-        )
+    nodes = messages.select("tree_id", "message_id", "parent_id").where("tree_id is not null and message_id is not null")
+    nodes = materialize(nodes.dropDuplicates(["tree_id", "message_id"]))
+    tables, endless = _ancestors(nodes)
+    leaf = F.col("message_id").alias("leaf")
     parents = nodes.select("tree_id", F.col("parent_id").alias("leaf"))
-    return state.join(parents, ["tree_id", "leaf"], "left_anti").withColumn("score", F.col("score") / F.size("path"))
+    paths = nodes.select("tree_id", leaf, "message_id", F.lit(0).cast("long").alias("back"))
+    paths = paths.join(parents, ["tree_id", "leaf"], "left_anti").join(endless, ["tree_id", "leaf"], "left_anti")
+    # Every distance is one sum of powers of two, so each message on a path appears once.
+    for step in reversed(range(len(tables))):
+        up = tables[step].select("tree_id", F.col("node").alias("message_id"), "up")
+        here = F.struct("message_id", "back")
+        above = F.struct(F.col("up").alias("message_id"), (F.col("back") + (1 << step)).alias("back"))
+        both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, above))
+        paths = paths.join(up, ["tree_id", "message_id"], "left").select("tree_id", "leaf", F.inline(both))
+    return paths
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The ``branches`` best paths of every reply tree, each formatted as one conversation.
 
-    Besides the columns of :func:`reply_paths`, ``messages`` has ``role`` and
-    ``text``; null counts as empty. Equal scores rank by leaf id. Returns
+    ``messages`` has the columns that :func:`reply_paths` needs, and ``role``,
+    ``text`` and ``score``; null texts count as empty, null scores as 0. A path
+    ranks by the mean score of its messages, then by leaf id. Returns
     ``tree_id``, ``leaf``, ``score``, ``text`` and ``loss_spans``, the places
     (in code points) of all assistant texts.
     """
+    key = ["tree_id", "message_id"]
+    messages = messages.dropDuplicates(key)
+    paths = materialize(reply_paths(messages))
+    scores = messages.select(*key, F.coalesce("score", F.lit(0.0)).alias("score"))
+    scored = paths.join(scores, key).groupBy("tree_id", "leaf").agg(F.avg("score").alias("score"))
     best = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf")
-    chosen = reply_paths(messages).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
-    turns = chosen.select("tree_id", "leaf", "score", F.posexplode("path").alias("at", "message_id")).join(
-        messages.select("tree_id", "message_id", "role", "text").dropDuplicates(["tree_id", "message_id"]),
-        ["tree_id", "message_id"],
-    )
-    paths = turns.groupBy("tree_id", "leaf", "score").agg(F.sort_array(F.collect_list(F.struct("at", "role", "text"))).alias("turns"))
+    chosen = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches).drop("rank")
+    turns = paths.join(chosen, ["tree_id", "leaf"]).join(messages.select(*key, "role", "text"), key)
+    turn = F.struct((-F.col("back")).alias("at"), "role", "text")
+    paths = turns.groupBy("tree_id", "leaf", "score").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     names = ["tree_id", "leaf", "score"]
     kinds = dict(paths.dtypes)
     spans = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from logis.llm import chat, pieces, token_store, warc
 from logis.llm.decontamination import find_benchmark_items
 from logis.llm.exact_duplicates import exact_duplicates
+from logis.llm.line_duplicates import duplicate_lines
 from logis.llm.near_duplicates import near_duplicates
 from logis.llm.resampling import select_quality
 from logis.llm.url_filter import judge_urls
@@ -144,3 +145,8 @@ URL_RULES = (
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, by a rule or by how it is written."""
     return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def superfluous_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the numbers of its lines that an earlier line equals or resembles."""
+    return duplicate_lines(_table(spark, data_dir, "documents"))

@@ -68,7 +68,7 @@ def importance(docs: DataFrame, ratio: np.ndarray, id_col: str, text_col: str) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _BATCH_BYTES):
             bucket, row = _features(batch.column(1))
-            sums = np.bincount(row, ratio[bucket], len(batch))
+            sums = np.bincount(row, ratio[bucket], len(batch)).astype(float)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums)], ["doc_id", "log_ratio"])
 
     id_type = docs.schema[id_col].dataType.simpleString()

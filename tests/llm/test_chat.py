@@ -27,7 +27,9 @@ def test_paths_and_ranking(spark):
     scores = {11: 0.5, 12: 3.0, 13: None}
     rows = [(t, m, p, scores.get(m, 1.0), "user" if m % 2 else "assistant", f"m{m}") for t, m, p in tree]
     messages = spark.createDataFrame([*rows, rows[0], (None, 1, None, 1.0, "user", "x")], SCHEMA)
-    paths = {(r.tree_id, r.leaf): r.path for r in reply_paths(messages).collect()}
+    paths = {}
+    for r in reply_paths(messages).orderBy("tree_id", "leaf", "back", ascending=False).collect():
+        paths.setdefault((r.tree_id, r.leaf), []).append(r.message_id)
     assert paths == {(1, 12): [10, 12], (1, 13): [10, 11, 13], (1, 14): [14], (3, 30): [30], (4, 99): list(range(100))}
     best = {(r.tree_id, r.leaf): [t for _, t in parse_turns(r.text)] for r in format_conversations(messages, 2).collect()}
     assert set(best) == {(1, 12), (1, 14), (3, 30), (4, 99)}

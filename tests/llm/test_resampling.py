@@ -50,3 +50,9 @@ def test_top_k_is_exact(spark):
     for k in (0, 1, 17, 501, 502, 900):
         kept = {r.doc_id for r in gumbel_top_k(df, k).where("kept").collect()}
         assert kept == set(np.argsort(scores)[::-1][:k].tolist())
+
+
+def test_only_empty_texts(spark):
+    df = spark.createDataFrame([(1, None), (2, ""), (None, " ")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, None), (2, 0, 0), (2, 0, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
+    assert select_quality(df, labels).count() == 3
