@@ -170,14 +170,18 @@ def enrich_purchasing_power(
     indicators: DataFrame,
     layout: Layout,
     s: Settings = DEFAULT_SETTINGS,
+    processed: Sequence[tuple[str | None, str | None]] | None = None,
 ) -> EnrichResult:
     """Join stored commune prices to commune income and store purchasing power per slice.
 
+    ``processed`` names the slices to replace, those left without prices
+    included; by default they are the slices of ``prices``.
     The income file is loaded once for all departments. A low match rate is
     reported, never an error.
     """
     spark = prices.sparkSession
-    processed = slices_of(prices)
+    if processed is None:
+        processed = slices_of(prices)
     power = inc.purchasing_power(prices, inc.load_income(indicators, s), s)
     write_slices(power, layout.purchasing_power, PURCHASING_POWER, processed)
     stored = read_slices(spark, layout.purchasing_power, PURCHASING_POWER).where(in_slices(processed))
@@ -260,7 +264,7 @@ def run_affordability(
         spark, layout.commune_prices, COMMUNE_PRICES,
         departments=departments, vintages=vintages,
     )
-    enriched = enrich_purchasing_power(fresh, indicators, layout, s)
+    enriched = enrich_purchasing_power(fresh, indicators, layout, s, slices_of(ingested.funnel))
     publish_tables(spark, layout)
     built = build_mart(spark, layout, min_sales, s, fail_on_violation)
     return RunResult(

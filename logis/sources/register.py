@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logis.functions.expressions import empty_to_null, normalize_department
 from logis.schemas import REGISTER_COLUMNS
+from logis.sources.store import materialize
 
 # Header of each used column in the published text files.
 RAW_HEADERS = {
@@ -40,13 +41,15 @@ MISSING_TOKENS = (
 )
 
 
+# Line numbers of text files: the vintage above, the number within it below.
+_LINE_BITS, _VINTAGES = 52, 2048
+
+
 def to_engine_columns(df: DataFrame) -> DataFrame:
     cols = [F.col("line_no").cast("bigint").alias("line_no"), F.col("annee").cast("string").alias("annee")]
     for c in REGISTER_COLUMNS:
-        value = empty_to_null(F.col(c))
-        if c == "code_departement":
-            value = normalize_department(value)
-        cols.append(value.alias(c))
+        value = normalize_department(F.col(c)) if c == "code_departement" else F.col(c)
+        cols.append(empty_to_null(value).alias(c))
     return df.select(*cols)
 
 
@@ -127,4 +130,9 @@ def read_register_csv(
         ],
         F.col("_metadata"),
     )
-    return to_engine_columns(file_order_key(picked).withColumn("annee", F.lit(vintage)))
+    # Cleaning reads the lines several times and joins them by number, so they are
+    # numbered once and stored. The vintage leads the number, which keeps it unique over vintages.
+    numbered = file_order_key(picked.withColumn("annee", F.lit(vintage)))
+    leading = int(vintage) % _VINTAGES if vintage.isdigit() else 0
+    numbered = numbered.withColumn("line_no", F.col("line_no") + F.lit(leading << _LINE_BITS))
+    return materialize(to_engine_columns(numbered))

@@ -152,13 +152,15 @@ def write_slices(
         out.unpersist()
     empty_schema = T.StructType([f for f in schema.fields if f.name not in SLICE])
     empty = spark.createDataFrame([], empty_schema)
-    stale = [key for key in processed if key not in present]
+    # An empty and a null partition value share one folder, so they are one slice here.
+    folders = {slice_path(root, *key) for key in present}
+    stale = sorted({slice_path(root, *key) for key in processed} - folders)
     # One tiny write per emptied slice; they are independent, so they run as
     # concurrent jobs rather than one after another.
     with ThreadPoolExecutor(max_workers=EMPTY_SLICE_WRITERS) as pool:
         list(
             pool.map(
-                lambda key: empty.write.mode("overwrite").parquet(slice_path(root, *key)), stale
+                lambda path: empty.write.mode("overwrite").parquet(path), stale
             )
         )
 
