@@ -182,7 +182,7 @@ def test_department_is_stripped_and_empty_text_is_null(spark):
         spark, {"code_departement": " \t"}, {"code_departement": " 2A "}, {"code_departement": ""}
     )
     got = [r["code_departement"] for r in to_engine_columns(reg).orderBy("line_no").collect()]
-    assert got == ["", "2A", None]
+    assert got == [None, "2A", None]
 
 
 def test_configured_dwelling_types_with_dots(spark):
