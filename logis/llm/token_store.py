@@ -38,7 +38,7 @@ BUCKET_KEYS = 1 << 16
 # Bytes of text tokenized at a time; a longer text is a batch of its own.
 BATCH_BYTES = 1 << 20
 # Distinct words a Python worker remembers from one batch to the next.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 18
 _WORDS_AT_ONCE = 10_000
 # The split pattern of byte-level byte-pair tokenizers: contractions, letters, numbers, other characters, white space.
 _WORD = regex.compile(
