@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from logis.operators import sales
 from logis.plans import yearly
-from logis.schemas import CLEAN_SALES, COMMUNE_PRICES, REGISTER
+from logis.schemas import CLEAN_SALES, COMMUNE_PRICES, PURCHASING_POWER, REGISTER
 from logis.sources.indicators import read_indicators_csv
-from logis.sources.register import read_register_csv
+from logis.sources.register import RAW_HEADERS, read_register_csv, to_engine_columns
 from logis.sources.store import read_departments, read_slices, slices_of, write_slices
 from logis.streaming.register_stream import (
     StreamLayout,
@@ -19,7 +19,7 @@ from logis.streaming.register_stream import (
     current_prices,
     start_register_stream,
 )
-from tests.rows import price_rows, register_rows
+from tests.rows import indicator_rows, price_rows, register_rows
 
 
 def _prices(spark, root):
@@ -201,8 +201,6 @@ def test_replaying_a_micro_batch_changes_nothing(spark, scratch):
 
 
 def test_select_departments_reports_absent_codes(spark):
-    from logis.sources.register import to_engine_columns
-
     reg = to_engine_columns(
         register_rows(spark, {}, {"code_departement": " 75 "}, {"code_departement": "1"})
     )
@@ -215,3 +213,60 @@ def test_select_departments_reports_absent_codes(spark):
     ]
     kept = yearly.select_departments(reg, ["75", "91", "01"]).collect()
     assert sorted(r["code_departement"] for r in kept) == ["75", "91"]
+
+
+def test_text_register_in_many_splits_gives_every_clean_sale(spark, scratch):
+    # Made-up sales of one flat and its annexe each, so that cleaning joins lines of the same sale.
+    changes = [
+        {"no_voie": str(i // 2), "valeur_fonciere": f"{200000 + i // 2},00"}
+        | ({"type_local": "Dépendance", "surface_reelle_bati": None} if i % 2 else {})
+        for i in range(600)
+    ]
+    register = register_rows(spark, *changes)
+    texts = []
+    for vintage in ("2024", "2025"):
+        path = f"{scratch}/{vintage}"
+        named = register.select(*[F.col(c).alias(h) for h, c in RAW_HEADERS.items()])
+        named.repartition(3).write.option("header", True).option("sep", "|").csv(path)
+        texts.append((path, vintage))
+    limit = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "4096")
+    try:
+        read = [read_register_csv(spark, path, vintage) for path, vintage in texts]
+    finally:
+        spark.conf.set(limit, before)
+    both = read[0].unionByName(read[1])
+    assert both.select("line_no").distinct().count() == 1200
+    assert sales.clean_sales(register).count() == 300
+    counts = sales.clean_sales(both).groupBy("annee").count().collect()
+    assert sorted(map(tuple, counts)) == [("2024", 300), ("2025", 300)]
+
+
+def test_rerun_without_sales_empties_a_department_everywhere(spark, scratch):
+    layout = yearly.Layout(f"{scratch}/store", database="default")
+    indicators = indicator_rows(
+        spark, ("91228", "Evry", "Commune", 22000.0), ("92050", "Nanterre", "Commune", 25000.0)
+    )
+    other = {"code_departement": "92", "code_commune_dvf": "50"}
+    first = yearly.run_affordability(register_rows(spark, {}, other), indicators, layout, min_sales=1)
+    assert {r["code_commune"] for r in first.mart.collect()} == {"91228", "92050"}
+    exchange = register_rows(spark, {"nature_mutation": "Echange"})
+    with pytest.warns(UserWarning, match="'91'"):
+        again = yearly.run_affordability(exchange, indicators, layout, departments=["91"], min_sales=1)
+    assert {r["code_commune"] for r in again.mart.collect()} == {"92050"}
+    for path, schema in ((layout.commune_prices, COMMUNE_PRICES), (layout.purchasing_power, PURCHASING_POWER)):
+        assert {r["departement"] for r in read_slices(spark, path, schema).collect()} == {"92"}
+    for name in (yearly.PUBLISHED_PRICES, yearly.PUBLISHED_POWER):
+        assert {r["departement"] for r in spark.table(layout.table(name)).collect()} == {"92"}
+
+
+def test_blank_and_null_departments_share_a_stored_slice(spark, scratch):
+    layout = yearly.Layout(f"{scratch}/store")
+    register = to_engine_columns(
+        register_rows(spark, {"code_departement": None}, {"code_departement": " ", "no_disposition": "000002"})
+    )
+    computed = sales.clean_sales(register).count()
+    for _ in range(2):
+        yearly.ingest_register(register, layout, keep_rejects=True)
+        assert read_slices(spark, layout.clean_sales, CLEAN_SALES).count() == computed == 2
