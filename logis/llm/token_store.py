@@ -16,6 +16,7 @@ A store is a folder with two tables:
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -44,6 +45,13 @@ _WORDS_AT_ONCE = 10_000
 _WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# The same pattern for texts in Latin letters and common punctuation, which short lists of characters match faster.
+_LETTERS, _NUMBERS, _BLANKS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
+_LATIN_WORD = re.compile(
+    rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_BLANKS}{_LETTERS}{_NUMBERS}]+"
+    rf"|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+"
+)
+_NOT_LATIN = re.compile(r"[^\x00-\u024f\u2010-\u2027\u2030-\u205e]")
 
 _BLOCKS = "shard int, block int, ids binary, doc_ids array<long>, offsets array<long>, sizes array<long>"
 _INDEX = (
@@ -51,6 +59,11 @@ _INDEX = (
 )
 
 
+def split_words(text: str) -> list[str]:
+    """The pieces of a text that byte-level byte-pair tokenizers never join."""
+    return (_WORD if _NOT_LATIN.search(text) else _LATIN_WORD).findall(text)
+
+
 @dataclass(frozen=True)
 class TokenStore:
     """Where a store lies and how wide its ids are."""
@@ -91,7 +104,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and the number of ids of each text."""
-        return self.words.encode(map(_WORD.findall, texts))
+        return self.words.encode(map(split_words, texts))
 
 
 @lru_cache(maxsize=1)

@@ -78,3 +78,12 @@ def test_empty_table(spark, tokenizer_file, scratch):
     store = write_store(docs, f"{scratch}/empty", tokenizer_file)
     assert scan(spark, store).count() == 0
     assert locate(spark, store, docs).count() == 0
+
+
+def test_latin_texts_split_like_all_others():
+    every = "".join(map(chr, [*range(0x250), *range(0x2010, 0x2028), *range(0x2030, 0x205F)]))
+    rng = random.Random(3)
+    texts = [every, " ".join(every)] + ["".join(rng.choices(every + " " * 99 + "'st\n" * 30, k=200)) for _ in range(300)]
+    for text in texts:
+        assert not token_store._NOT_LATIN.search(text)
+        assert token_store.split_words(text) == token_store._WORD.findall(text)
