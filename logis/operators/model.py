@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,12 +69,14 @@ def _attach(test: DataFrame, train: DataFrame) -> DataFrame:
         ).alias("_g"),
     ).select("prix_m2", "_g._lvl", "_g._key")
     medians = exact_quantiles(stacked, ["_lvl", "_key"], "prix_m2", {"_m": 0.5}, count_name="_n")
-    medians = medians.persist(StorageLevel.MEMORY_AND_DISK)
+    medians = materialize(medians)
     out = test
     for i, level in enumerate(LEVELS):
         med = medians.where(F.col("_lvl") == i).select(
             F.col("_key").alias(f"_k{i}"), F.col("_m").alias(f"_m{i}"), F.col("_n").alias(f"_n{i}")
         )
+        if set(level) <= {"type_local"}:  # clean sales have the accepted dwelling types only
+            med = F.broadcast(med)
         out = out.withColumn(f"_k{i}", _level_key(level)).join(med, f"_k{i}", "left")
     return out
 

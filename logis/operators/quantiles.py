@@ -1,13 +1,12 @@
 """Exact per-group quantiles that never hold a whole large group in one task.
 
 A median over a hash aggregate keeps every distinct value of a group in one
-task's memory: fine for the many small groups, fatal when one commune holds
-a large share of all sales. Group sizes are counted first; small groups use
-the hash aggregate, and large groups are range-partitioned and sorted on
-(group, value), so a large group spreads over many partitions. The sorted, numbered values are
-checkpointed once, so every later step sees the same numbering. Each partition reports, per
-group, how many values it holds; a small window over those chunk counts
-gives each chunk's offset inside its group, and the rows at the wanted
+task's memory, which fails when one commune holds a large share of all sales.
+Here all values are range-partitioned and sorted on (group, value), so a large
+group spreads over many partitions. The sorted, numbered values are
+checkpointed once, so every later step sees the same numbering. Each partition
+reports, per group, how many values it holds; a small window over those chunk
+counts gives each chunk's offset inside its group, and the rows at the wanted
 positions are picked with one join against the (small) chunk table.
 
 Quantile ``p`` of ``n`` sorted values ``s(0..n-1)`` is taken at position
@@ -23,13 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logis.operators.joins import join_null_safe
-from logis.sources.store import checkpoint_base
-
-
-# Groups with more values than this take the sorted path; smaller groups
-# are computed by a hash aggregate whose per-group state holds at most this
-# many values.
-LARGE_GROUP = 1_000_000
+from logis.sources.store import materialize
 
 
 def exact_quantiles(
@@ -38,48 +31,10 @@ def exact_quantiles(
     value: str,
     probs: Mapping[str, float],
     count_name: str = "n",
-    large_group: int = LARGE_GROUP,
 ) -> DataFrame:
-    """Per group of ``keys``: the count of non-null ``value`` and one column per quantile.
-
-    Groups of at most ``large_group`` values use Spark's exact percentile
-    aggregate; larger ones use the range-partitioned rank selection. There
-    are at most (rows / ``large_group``) large groups, so their list is
-    small whatever the data size.
-    """
+    """Per group of ``keys``: the count of non-null ``value`` and one column per quantile."""
     keys = list(keys)
-    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-    sizes = values.groupBy(*keys).agg(F.count("*").alias("_size"))
-    large = sizes.where(F.col("_size") > large_group).select(*keys)
-    names = list(probs)
-    percentiles = F.percentile("_v", [float(probs[n]) for n in names])
-    small = (
-        _anti_null_safe(values, large, keys)
-        .groupBy(*keys)
-        .agg(F.count("*").cast("bigint").alias(count_name), percentiles.alias("_q"))
-        .select(*keys, count_name, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    )
-    if large.limit(1).count() == 0:
-        return small
-    big_values = join_null_safe(values, large, keys, "left_semi")
-    return small.unionByName(_sorted_quantiles(big_values, keys, probs, count_name))
-
-
-def _anti_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    l, r = left.alias("_a"), right.alias("_b")
-    cond = None
-    for k in keys:
-        c = l[k].eqNullSafe(r[k])
-        cond = c if cond is None else cond & c
-    return l.join(r, cond, "left_anti")
-
-
-def _sorted_quantiles(
-    values: DataFrame, keys: list[str], probs: Mapping[str, float], count_name: str
-) -> DataFrame:
-    """Rank selection over range-partitioned values (see the module docstring)."""
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     ordered = (
         values.repartitionByRange(*keys, "_v")
         .sortWithinPartitions(*keys, "_v")
@@ -87,8 +42,7 @@ def _sorted_quantiles(
     )
     # Partition ids and row indexes must be the same wherever they are read
     # below; a reliable checkpoint materialises them once (and cuts lineage).
-    checkpoint_base(values.sparkSession)
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialize(ordered)
     chunks = ordered.groupBy("_pid", *keys).agg(
         F.count("*").alias("_cnt"), F.min("_idx").alias("_first")
     )

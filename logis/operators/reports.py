@@ -176,3 +176,47 @@ def price_trend_by_commune(commune_prices: DataFrame) -> DataFrame:
         "evolution",
         F.try_divide(F.col("prix_m2_median"), F.col("prix_m2_median_precedent")) - 1,
     )
+
+
+def profile_register_vintages(register: DataFrame, vintage_col: str = "millesime", line_col: str = "line_no") -> DataFrame:
+    """Profile of every raw register column per vintage, with values that no earlier vintage held.
+
+    Null and empty text are missing; other values count exactly as written.
+    Equal values collapse before the shuffle, so a frequent one costs a row per task.
+    """
+    columns = [c for c in register.columns if c not in (vintage_col, line_col)]
+    value = lambda c: F.nullif(F.col(c).cast("string"), F.lit("")).alias("valeur")
+    cells = F.explode(F.array(*(F.struct(F.lit(c).alias("colonne"), value(c)) for c in columns)))
+    counts = (
+        register.select(F.col(vintage_col).alias("annee"), cells.alias("c"))
+        .groupBy("annee", "c.colonne", "c.valeur")
+        .agg(F.count("*").alias("n"))
+    )
+    # At most one row per vintage shares a column and value.
+    known_since = F.min("annee").over(Window.partitionBy("colonne", "valeur"))
+    present = F.col("valeur").isNotNull()
+    top = F.min(F.when(present, F.struct((-F.col("n")).alias("rang"), "valeur")))
+    profile = (
+        counts.withColumn("_new", present & (F.col("annee") == known_since))
+        .groupBy("annee", "colonne")
+        .agg(
+            F.sum("n").alias("nb_lignes"),
+            F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).alias("nb_manquantes"),
+            F.count("valeur").alias("nb_distinctes"),
+            top.alias("_top"),
+            F.max(F.char_length("valeur")).cast("bigint").alias("longueur_max"),
+            F.count_if("_new").alias("_new"),
+        )
+    )
+    first = F.min("annee").over(Window.partitionBy("colonne"))
+    return profile.withColumn("_first", first).select(
+        "annee",
+        "colonne",
+        "nb_lignes",
+        "nb_manquantes",
+        "nb_distinctes",
+        F.col("_top.valeur").alias("valeur_frequente"),
+        F.coalesce(-F.col("_top.rang"), F.lit(0)).alias("nb_frequente"),
+        "longueur_max",
+        F.when(F.col("annee") > F.col("_first"), F.col("_new")).alias("nb_nouvelles"),
+    )

@@ -9,17 +9,20 @@ session's shared checkpoint folder and return what they stored, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logis.config import DEFAULT_SETTINGS as S
 from logis.functions import expressions as X
-from logis.operators import estimates, income, prices, quality, ranking, reports, sales
+from logis.operators import estimates, income, markets, prices, quality, ranking, reports, sales
 from logis.plans import yearly
 from logis.schemas import CLEAN_SALES, COMMUNE_PRICES, REJECTS, column_names
 from logis.sources.indicators import read_indicators
 from logis.sources.register import read_register
 from logis.sources.store import (
+    materialize,
     read_departments,
     read_slices,
     slices_of,
@@ -403,7 +406,7 @@ def level_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Data checks over fresh staging and mart ----------------------------------------------------
 
 def _fresh_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    staging = ranking.stage_types(_fresh_power(spark, data_dir))
+    staging = materialize(ranking.stage_types(_fresh_power(spark, data_dir)))
     return staging, ranking.ranking_mart(staging)
 
 
@@ -423,15 +426,9 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation count of each of the thirteen checks on the fresh staging and mart.
-
-    The run fails with ``DataQualityError`` when any check has violations;
-    otherwise the thirteen-row report is returned.
-    """
+    """Violation count of each of the thirteen checks on the fresh staging and mart, stored and read back."""
     report = quality.run_data_checks(*_fresh_models(spark, data_dir))
-    report = spark.createDataFrame(report.collect(), report.schema)
-    quality.assert_checks_pass(report)
-    return report
+    return quality.store_report(report, _layout(spark, "data_checks").data_checks)
 
 
 def department_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,7 +441,9 @@ def department_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stored runs -------------------------------------------------------------------------
 
 def _layout(spark: SparkSession, name: str) -> yearly.Layout:
-    return yearly.Layout(work_root(spark, name))
+    """A layout of its own for each run, table names included."""
+    root = work_root(spark, name)
+    return yearly.Layout(root, prefix=os.path.basename(root).replace("-", "_") + "_")
 
 
 def write_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -532,3 +531,18 @@ def price_trend_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
 def affordability_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department summary of the floor area income buys, over the fresh ranked groups."""
     return ranking.affordability_by_department(_fresh_power(spark, data_dir))
+
+
+def adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly price index per dwelling type, free of shifts between communes."""
+    return markets.adjusted_price_index(_clean(spark, data_dir))
+
+
+def atypical_local_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales priced far out of line with their own local market."""
+    return markets.atypical_local_sales(_clean(spark, data_dir))
+
+
+def profile_register_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every raw register column per vintage, to catch format drift."""
+    return reports.profile_register_vintages(spark.read.parquet(f"{data_dir}/deed_lines.parquet"))

@@ -398,6 +398,8 @@ def by_query() -> dict[str, str]:
         "stream_cleaning_funnel": CLEANING_FUNNEL,
         "price_trend_by_commune": PRICE_TREND_BY_COMMUNE,
         "affordability_by_department": AFFORDABILITY_BY_DEPARTMENT,
+        "atypical_local_sales": ATYPICAL_LOCAL_SALES,
+        "profile_register_vintages": PROFILE_REGISTER_VINTAGES,
     }
 
 
@@ -419,3 +421,42 @@ AFFORDABILITY_BY_DEPARTMENT = (
     "WHERE revenu_median IS NOT NULL AND prix_m2_median IS NOT NULL AND nb_ventes >= 20 "
     "GROUP BY annee, departement, type_local"
 )
+ATYPICAL_LOCAL_SALES = f"""WITH {CLEANING_CTES},
+sized AS (
+    SELECT *, code_commune IS NOT NULL
+        AND count(*) OVER (PARTITION BY annee, departement, code_commune, type_local) >= 20 AS local
+    FROM clean
+),
+centred AS (
+    SELECT *, median(prix_m2) OVER (PARTITION BY annee, departement, code_commune, type_local) AS near,
+        median(prix_m2) OVER (PARTITION BY annee, departement, type_local) AS wide
+    FROM sized
+),
+judged AS (
+    SELECT line_no, annee, departement, code_commune, type_local, prix_m2,
+        CASE WHEN local THEN 'commune' ELSE 'departement' END AS niveau,
+        CASE WHEN local THEN near ELSE wide END AS prix_m2_median,
+        CASE WHEN local
+            THEN median(abs(prix_m2 - near)) OVER (PARTITION BY annee, departement, code_commune, type_local)
+            ELSE median(abs(prix_m2 - wide)) OVER (PARTITION BY annee, departement, type_local)
+        END AS ecart_median
+    FROM centred
+)
+SELECT * FROM judged WHERE abs(prix_m2 - prix_m2_median) > 3 * 1.4826 * ecart_median"""
+PROFILE_REGISTER_VINTAGES = """WITH cells AS (
+    FROM (SELECT * EXCLUDE (line_no) FROM deed_lines)
+    UNPIVOT INCLUDE NULLS (texte FOR colonne IN (COLUMNS(* EXCLUDE (millesime))))
+),
+counts AS (
+    SELECT millesime AS annee, colonne, nullif(texte, '') AS valeur, count(*) AS n FROM cells GROUP BY ALL
+),
+seen AS (SELECT *, min(annee) OVER (PARTITION BY colonne, valeur) AS depuis FROM counts)
+SELECT annee, colonne, sum(n)::BIGINT AS nb_lignes,
+    coalesce(sum(n) FILTER (valeur IS NULL), 0)::BIGINT AS nb_manquantes,
+    count(valeur) AS nb_distinctes,
+    first(valeur ORDER BY n DESC, valeur) FILTER (valeur IS NOT NULL) AS valeur_frequente,
+    coalesce(max(n) FILTER (valeur IS NOT NULL), 0) AS nb_frequente,
+    max(length(valeur)) AS longueur_max,
+    CASE WHEN annee > (SELECT min(annee) FROM counts)
+        THEN count(*) FILTER (valeur IS NOT NULL AND annee = depuis) END AS nb_nouvelles
+FROM seen GROUP BY annee, colonne"""

@@ -28,6 +28,7 @@ from logis.operators.sales import clean_from_sales, register_rejects, sales_of
 from logis.schemas import CLEAN_SALES, COMMUNE_PRICES, FUNNEL, MART, PURCHASING_POWER, REJECTS
 from logis.sources.store import (
     in_slices,
+    materialize,
     read_departments,
     read_slices,
     save_table,
@@ -40,10 +41,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a deployment keeps its stored and published tables."""
+    """Where a deployment keeps its stored and published tables.
+
+    ``prefix`` leads the names of published tables and views, so that several
+    deployments can share a database.
+    """
 
     root: str
     database: str = "default"
+    prefix: str = ""
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -65,7 +71,15 @@ class Layout:
         return self.path("register_rejects")
 
     def table(self, name: str) -> str:
-        return f"{self.database}.{name}"
+        return f"{self.database}.{self.prefix}{name}"
+
+    @property
+    def staging_view(self) -> str:
+        return f"{self.prefix}{STAGING_VIEW}"
+
+    @property
+    def data_checks(self) -> str:
+        return self.path("data_checks")
 
 
 PUBLISHED_PRICES = "prix_commune"
@@ -218,21 +232,17 @@ def build_mart(
 ) -> MartResult:
     """Typed staging view over published purchasing power, the stored ranked mart, and its checks.
 
-    The build fails with ``DataQualityError`` when a check reports a
-    violation, unless ``fail_on_violation`` is false.
+    The check report is stored first. On a violation the build then fails with
+    ``DataQualityError`` and leaves the previous mart in place, unless
+    ``fail_on_violation`` is false.
     """
-    staging = ranking.stage_types(spark.table(layout.table(PUBLISHED_POWER)))
-    staging.createOrReplaceTempView(STAGING_VIEW)
-    mart = save_table(
-        ranking.ranking_mart(spark.table(STAGING_VIEW), min_sales),
-        layout.table(MART_TABLE),
-        layout.path(f"published/{MART_TABLE}"),
-    ).select(*[F.col(f.name) for f in MART.fields])
-    checks = quality.run_data_checks(spark.table(STAGING_VIEW), mart, s)
-    checks = spark.createDataFrame(checks.collect(), checks.schema)
-    if fail_on_violation:
-        quality.assert_checks_pass(checks)
-    return MartResult(mart=mart, checks=checks)
+    ranking.stage_types(spark.table(layout.table(PUBLISHED_POWER))).createOrReplaceTempView(layout.staging_view)
+    staging = spark.table(layout.staging_view)
+    mart = materialize(ranking.ranking_mart(staging, min_sales))
+    judge = quality.gate if fail_on_violation else quality.store_report
+    checks = judge(quality.run_data_checks(staging, mart, s), layout.data_checks)
+    stored = save_table(mart, layout.table(MART_TABLE), layout.path(f"published/{MART_TABLE}"))
+    return MartResult(mart=stored.select(*[F.col(f.name) for f in MART.fields]), checks=checks)
 
 
 @dataclass

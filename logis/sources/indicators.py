@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logis.functions.expressions import parse_decimal_comma
-from logis.sources.register import file_order_key
+from logis.sources.text import read_delimited
 
 # Header of each used column in the published semicolon-delimited file.
 RAW_HEADERS = {
@@ -40,17 +40,4 @@ def read_indicators(spark: SparkSession, path: str) -> DataFrame:
 
 def read_indicators_csv(spark: SparkSession, path: str) -> DataFrame:
     """Published semicolon-delimited UTF-8 indicator file; ``ID`` stays text."""
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", ";")
-        .option("encoding", "UTF-8")
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    absent = [h for h in RAW_HEADERS if h not in raw.columns]
-    if absent:
-        raise ValueError(f"indicator file {path} lacks headers {absent}")
-    picked = raw.select(
-        *[F.col(f"`{h}`").alias(n) for h, n in RAW_HEADERS.items()], F.col("_metadata")
-    )
-    return _typed(file_order_key(picked))
+    return _typed(read_delimited(spark, path, ";", RAW_HEADERS))

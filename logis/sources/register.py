@@ -9,12 +9,14 @@ by name, with the department stripped of white space and empty text as null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logis.functions.expressions import empty_to_null, normalize_department
 from logis.schemas import REGISTER_COLUMNS
-from logis.sources.store import materialize
+from logis.sources.text import MISSING_TOKENS, read_delimited
 
 # Header of each used column in the published text files.
 RAW_HEADERS = {
@@ -32,15 +34,6 @@ RAW_HEADERS = {
     "Nombre pieces principales": "nombre_pieces_principales",
 }
 
-# Text that a pandas-style reader treats as missing by default; the text
-# reader turns these into null so that both readers agree.
-MISSING_TOKENS = (
-    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
-    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None",
-    "n/a", "nan", "null",
-)
-
-
 # Line numbers of text files: the vintage above, the number within it below.
 _LINE_BITS, _VINTAGES = 52, 2048
 
@@ -53,20 +46,6 @@ def to_engine_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the input has fewer splits than cores.
-
-    A register held in a few large row groups would otherwise parse and
-    pre-aggregate on a few tasks; large inputs have many splits and are left
-    as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        key = "line_no" if "line_no" in df.columns else df.columns[0]
-        return df.repartition(cores, key)
-    return df
-
-
 def read_register(spark: SparkSession, path: str) -> DataFrame:
     """Register stored as Parquet (``line_no``, ``millesime`` and the raw text columns).
 
@@ -77,62 +56,21 @@ def read_register(spark: SparkSession, path: str) -> DataFrame:
     missing = [c for c in ("line_no", "millesime", *REGISTER_COLUMNS) if c not in raw.columns]
     if missing:
         raise ValueError(f"register at {path} lacks columns {missing}")
-    return spread(to_engine_columns(raw.withColumnRenamed("millesime", "annee")))
-
-
-def file_order_key(df: DataFrame) -> DataFrame:
-    """Add ``line_no``: a bigint that ascends in file order and is unique.
-
-    Text splits are not read in file order, so the order is restored from the
-    file path, the split's start offset and the row's position in its split,
-    then turned into one increasing number by a range-partitioned sort (no
-    single-task numbering).
-    """
-    ordered = df.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_block": F.col("_metadata.file_block_start"),
-            "_pos": F.monotonically_increasing_id(),
-        }
-    ).orderBy("_file", "_block", "_pos")
-    return ordered.withColumn("line_no", F.monotonically_increasing_id()).drop("_file", "_block", "_pos")
+    return to_engine_columns(raw.withColumnRenamed("millesime", "annee"))
 
 
 def read_register_csv(
     spark: SparkSession,
     path: str,
     vintage: str,
-    missing_tokens: tuple[str, ...] = MISSING_TOKENS,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Yearly pipe-delimited register file(s) of one vintage.
+    """Yearly pipe-delimited register file(s) of one vintage, each bound by its own header line.
 
-    All columns are read as text and bound by their header name, whatever
-    their position; a doubled quote inside a quoted field is one quote. A
-    missing file is an error, and so is a file lacking a used header.
+    A missing file is an error, and so is a file lacking a used header.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", "|")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    absent = [h for h in RAW_HEADERS if h not in raw.columns]
-    if absent:
-        raise ValueError(f"register file {path} lacks headers {absent}")
-    tokens = list(missing_tokens)
-    picked = raw.select(
-        *[
-            F.when(~F.col(f"`{h}`").isin(tokens), F.col(f"`{h}`")).alias(name)
-            for h, name in RAW_HEADERS.items()
-        ],
-        F.col("_metadata"),
-    )
-    # Cleaning reads the lines several times and joins them by number, so they are
-    # numbered once and stored. The vintage leads the number, which keeps it unique over vintages.
-    numbered = file_order_key(picked.withColumn("annee", F.lit(vintage)))
+    lines = read_delimited(spark, path, "|", RAW_HEADERS, missing_tokens)
+    # The vintage leads the number, which keeps it unique over vintages.
     leading = int(vintage) % _VINTAGES if vintage.isdigit() else 0
-    numbered = numbered.withColumn("line_no", F.col("line_no") + F.lit(leading << _LINE_BITS))
-    return materialize(to_engine_columns(numbered))
+    lines = lines.withColumn("line_no", F.col("line_no") + F.lit(leading << _LINE_BITS))
+    return to_engine_columns(lines.withColumn("annee", F.lit(vintage)))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logis.operators import sales
+from logis.operators.quality import DataQualityError
 from logis.plans import yearly
 from logis.schemas import CLEAN_SALES, COMMUNE_PRICES, PURCHASING_POWER, REGISTER
 from logis.sources.indicators import read_indicators_csv
@@ -270,3 +271,32 @@ def test_blank_and_null_departments_share_a_stored_slice(spark, scratch):
     for _ in range(2):
         yearly.ingest_register(register, layout, keep_rejects=True)
         assert read_slices(spark, layout.clean_sales, CLEAN_SALES).count() == computed == 2
+
+
+def test_text_files_of_one_register_may_order_their_columns_differently(spark, scratch):
+    names = list(RAW_HEADERS)
+    for number, headers in enumerate((names, names[::-1], ["Extra", *names[3:], *names[:3]])):
+        with open(f"{scratch}/part_{number}.txt", "w", encoding="utf-8") as file:
+            values = ["|".join(h if h == "Voie" else f"{h} {number}\\" for h in headers)]
+            file.write("\n".join(["|".join(headers), *values]) + "\n")
+    rows = read_register_csv(spark, scratch, "2025").orderBy("line_no").collect()
+    for number, row in enumerate(rows):
+        for header, name in RAW_HEADERS.items():
+            assert row[name] == (header if header == "Voie" else f"{header} {number}\\")
+    assert len(rows) == 3
+
+
+def test_failing_gate_stores_its_report_and_keeps_the_previous_mart(spark, scratch):
+    layout = yearly.Layout(scratch, prefix="gate_test_")
+    good = ("2025", "91", "91228", "A", "Maison", "91228", "A", 30, 3000.0, 3000.0, 24000.0, 8.0)
+    publish = lambda *rows: spark.createDataFrame(list(rows), PURCHASING_POWER).write.mode("overwrite").option(
+        "path", f"{scratch}/published/power"
+    ).saveAsTable(layout.table(yearly.PUBLISHED_POWER))
+    publish(good)
+    assert yearly.build_mart(spark, layout).mart.count() == 1
+    publish(good, good)
+    with pytest.raises(DataQualityError, match="unique"):
+        yearly.build_mart(spark, layout)
+    report = spark.read.parquet(layout.data_checks).collect()
+    assert len(report) == 13 and sum(r["violations"] for r in report) == 1
+    assert spark.table(layout.table(yearly.MART_TABLE)).count() == 1
