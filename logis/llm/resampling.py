@@ -5,6 +5,11 @@ of documents labelled good (the target), one over all documents (the raw
 text). A document's importance is the logarithm of the ratio of both
 likelihoods. Adding Gumbel noise and keeping the ``k`` largest sums draws
 ``k`` documents without replacement in proportion to their importance.
+
+A few words make a document toxic, however good the rest of it is, so a sum
+over all words hides them. Toxicity has a model of its own, which counts
+documents instead of occurrences, and a document's toxicity is that of its
+most telling token or pair. Toxic documents do not take part in the draw.
 """
 
 from __future__ import annotations
@@ -22,21 +27,24 @@ from logis.sources.store import materialize
 
 # Hash buckets of the models: what reaches the driver is one count per bucket.
 BUCKETS = 1 << 14
+# Buckets of the toxicity model: so many that telling words seldom share theirs with common ones.
+TOXIC_BUCKETS = 1 << 20
 # Labelled documents used to fit the target and to choose ``k``, half for each.
 SAMPLE_ROWS = 40_000
 # Counts added to observed and expected numbers, so that rare buckets say little.
 PRIOR = 5.0
+TOXIC_PRIOR = 1.0
 _BATCH_BYTES = 1 << 21
 # Bits of a score settled in each pass of the selection.
 _DIGIT = 16
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _features(texts: pa.Array, buckets: int = BUCKETS, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Bucket and row of every token and every pair of neighbouring tokens."""
-    t = tokens(texts, lower=False)
+    t = tokens(texts, lower=lower)
     pair = t.row[1:] == t.row[:-1]
     pairs = mix(t.hash[:-1] * np.uint64(3) + t.hash[1:])[pair]
-    shift = np.uint64(64 - BUCKETS.bit_length() + 1)
+    shift = np.uint64(64 - buckets.bit_length() + 1)
     return (np.concatenate((t.hash, pairs)) >> shift).astype(np.int64), np.concatenate((t.row, t.row[1:][pair]))
 
 
@@ -62,18 +70,52 @@ def fit_ratio(docs: DataFrame, text_col: str, is_target: str) -> np.ndarray:
     return np.log((target + PRIOR) / (expected + PRIOR))
 
 
-def importance(docs: DataFrame, ratio: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """Columns ``doc_id``, ``log_ratio`` and ``score``, its sum with Gumbel noise drawn from the id."""
+def fit_toxicity(docs: DataFrame, text_col: str, is_toxic: str) -> np.ndarray:
+    """For each bucket the logarithm of toxic over expected documents that have it, 0 where not above."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last place counts the documents themselves.
+        every, toxic = np.zeros(TOXIC_BUCKETS + 1, np.int64), np.zeros(TOXIC_BUCKETS + 1, np.int64)
+        for batch in small_batches(batches, "text", _BATCH_BYTES):
+            bucket, row = _features(batch.column(0), TOXIC_BUCKETS, lower=True)
+            row, bucket = np.divmod(np.unique(row * TOXIC_BUCKETS + bucket), TOXIC_BUCKETS)
+            chosen = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            every += np.bincount(bucket, minlength=TOXIC_BUCKETS + 1)
+            toxic += np.bincount(bucket[chosen[row]], minlength=TOXIC_BUCKETS + 1)
+            every[-1] += len(batch)
+            toxic[-1] += chosen.sum()
+        seen = np.flatnonzero(every)
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in (seen, every[seen], toxic[seen])], ["bucket", "every", "toxic"])
+
+    texts = docs.select(F.col(text_col).alias("text"), F.col(is_toxic).alias("chosen"))
+    counts = texts.mapInArrow(run, "bucket long, every long, toxic long").groupBy("bucket")
+    counts = counts.agg(F.sum("every").alias("every"), F.sum("toxic").alias("toxic")).where("toxic > 0").toArrow()
+    bucket, every, toxic = (counts.column(i).to_numpy() for i in range(3))  # TOXIC_BUCKETS + 1 rows at most
+    ratio = np.zeros(TOXIC_BUCKETS + 1, np.float32)
+    share = (toxic / every)[bucket == TOXIC_BUCKETS].sum()
+    ratio[bucket] = np.maximum(np.log((toxic + TOXIC_PRIOR) / (every * share + TOXIC_PRIOR)), 0)
+    return ratio[:-1]
+
+
+def importance(docs: DataFrame, ratio: np.ndarray, toxic_ratio: np.ndarray, id_col: str, text_col: str) -> DataFrame:
+    """Columns ``doc_id``, ``log_ratio``, ``toxicity`` and ``score``.
+
+    The score is the sum of ``log_ratio`` and Gumbel noise drawn from the id.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _BATCH_BYTES):
             bucket, row = _features(batch.column(1))
             sums = np.bincount(row, ratio[bucket], len(batch)).astype(float)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums)], ["doc_id", "log_ratio"])
+            bucket, row = _features(batch.column(1), TOXIC_BUCKETS, lower=True)
+            toxicity = np.zeros(len(batch))
+            np.maximum.at(toxicity, row, toxic_ratio[bucket])
+            columns = [batch.column(0), pa.array(sums), pa.array(toxicity)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "log_ratio", "toxicity"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    scored = texts.mapInArrow(run, f"doc_id {id_type}, log_ratio double")
+    scored = texts.mapInArrow(run, f"doc_id {id_type}, log_ratio double, toxicity double")
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id"), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
     return scored.withColumn("score", F.col("log_ratio") - F.log(-F.log(uniform)))
 
@@ -104,38 +146,41 @@ def gumbel_top_k(scored: DataFrame, k: int) -> DataFrame:
 
 
 def best_cut(scores: list[float], good: list[bool]) -> float:
-    """Cut between both classes with the fewest errors, weighing both alike; the middle where several are equal."""
+    """Cut between both classes with the fewest errors, weighing both alike; the lowest where several are equal."""
     order = np.argsort(scores)
-    values, is_good = np.array(scores)[order], np.array(good)[order]
+    values, is_good = np.array(scores)[order], np.array(good, bool)[order]
     if is_good.all() or not is_good.any():
         return -np.inf
     lost = np.concatenate(([0], np.cumsum(is_good))) / is_good.sum()
     passed = 1 - np.concatenate(([0], np.cumsum(~is_good))) / (~is_good).sum()
-    at = np.flatnonzero(lost + passed == (lost + passed).min())
-    low, high = at[0], at[-1]
-    below = values[low - 1] if low else values[0] - 1
-    above = values[high] if high < len(values) else values[-1] + 1
+    # No cut parts equal scores.
+    places = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1], [True])))
+    at = places[np.argmin((lost + passed)[places])]
+    below = values[at - 1] if at else values[0] - 1
+    above = values[at] if at < len(values) else values[-1] + 1
     return float((below + above) / 2)
 
 
 def select_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int | None = None
 ) -> DataFrame:
-    """Each document's importance and whether the draw keeps it.
+    """Each document's importance and toxicity, and whether the draw keeps it.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; good and not toxic
     documents are the target. At most ``SAMPLE_ROWS`` labelled rows are used,
-    chosen by a hash of the id. Without ``k``, it is the number of documents
-    whose score reaches the cut that best separates held-out good from bad
-    ones; without labels of both kinds all documents stay. Returns ``doc_id``,
-    ``log_ratio``, ``score`` and ``kept``; null texts count as empty.
+    chosen by a hash of the id. Documents above the cut that best separates
+    held-out toxic from other documents are never kept. Without ``k``, it is
+    the number of remaining documents whose score reaches the cut that best
+    separates held-out good from bad ones. Where labels of both kinds are
+    missing, that cut removes nothing. Returns ``doc_id``, ``log_ratio``,
+    ``toxicity``, ``score`` and ``kept``; null texts count as empty.
     """
     sample = F.broadcast(  # SAMPLE_ROWS small rows at most
-        labels.where("doc_id is not null and quality is not null")
+        labels.where("doc_id is not null and (quality is not null or toxic is not null)")
         .select(
             F.col("doc_id").alias("_id"),
             (F.col("quality") > 0).alias("_good"),
-            (F.coalesce("toxic", F.lit(0)) > 0).alias("_toxic"),
+            (F.col("toxic") > 0).alias("_toxic"),
             (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("_fit"),
         )
         .dropDuplicates(["_id"])
@@ -143,11 +188,17 @@ def select_quality(
         .limit(SAMPLE_ROWS)
     )
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    marked = texts.join(sample, F.col("doc_id") == F.col("_id"), "left").withColumn("_target", F.expr("_fit and _good and not _toxic"))
-    ratio = fit_ratio(marked, "text", "_target")
-    scored = materialize(importance(texts, ratio, "doc_id", "text"))
+    is_labelled = F.col("doc_id") == F.col("_id")
+    target = F.expr("_fit and _good and not coalesce(_toxic, false)")
+    ratio = fit_ratio(texts.join(sample, is_labelled, "left").withColumn("_target", target), "text", "_target")
+    toxic_ratio = fit_toxicity(texts.join(sample.where("_fit and _toxic is not null"), is_labelled), "text", "_toxic")
+    scored = materialize(importance(texts, ratio, toxic_ratio, "doc_id", "text"))
+    held_out = scored.join(sample.where("not _fit"), is_labelled)
+    rows = held_out.select("score", "toxicity", "_good", "_toxic").collect()  # SAMPLE_ROWS at most for unique ids
+    judged = [(-r.toxicity, not r._toxic) for r in rows if r._toxic is not None]
+    is_clean = F.col("toxicity") <= -best_cut(*zip(*judged)) if judged else F.lit(True)
+    clean = scored.where(is_clean)
     if k is None:
-        held_out = scored.join(sample.where("not _fit and not (_good and _toxic)"), F.col("doc_id") == F.col("_id"))
-        rows = held_out.select("score", "_good").collect()  # SAMPLE_ROWS at most for unique ids
-        k = scored.where(F.col("score") >= best_cut([r[0] for r in rows], [r[1] for r in rows])).count() if rows else scored.count()
-    return gumbel_top_k(scored, k)
+        judged = [(r.score, r._good) for r in rows if r._good is not None and not (r._good and r._toxic)]
+        k = clean.where(F.col("score") >= best_cut(*zip(*judged))).count() if judged else clean.count()
+    return gumbel_top_k(clean, k).unionByName(scored.where(~is_clean).withColumn("kept", F.lit(False)))

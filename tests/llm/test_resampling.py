@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from logis.llm.resampling import gumbel_top_k, select_quality
+from logis.llm.resampling import best_cut, gumbel_top_k, select_quality
 from logis.llm.tokens import tokens
 
 
@@ -44,6 +44,36 @@ def test_keeps_good_documents_and_rejects_bad_ones(spark):
     assert select_quality(df.limit(0), none).count() == 0
 
 
+def test_rejects_toxic_documents_of_good_quality(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(3000)]
+    # Made-up stand-ins for insults, one or two in a text that is otherwise like all others.
+    insults = ["zonk", "Zarg", "zilf"]
+    docs, labels = [], []
+    for i in range(1500):
+        text = rng.choices(words, k=rng.randrange(40, 200))
+        if i % 10 == 0:
+            for _ in range(rng.randrange(1, 3)):
+                text.insert(rng.randrange(len(text)), rng.choice(insults))
+        docs.append((i, " ".join(text) if i % 7 else " ".join(w + "***" for w in text)))
+        if i % 3:
+            labels.append((i, int(i % 7 > 0), int(i % 10 == 0)))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in select_quality(df, labels).where("kept").collect()}
+    good = {i for i in range(1500) if i % 7}
+    toxic = {i for i in good if i % 10 == 0}
+    assert len(kept & toxic) <= 3
+    assert len(kept & (good - toxic)) >= 0.97 * len(good - toxic)
+    drawn = {r.doc_id for r in select_quality(df, labels, k=200).where("kept").collect()}
+    assert len(drawn) == 200 and len(drawn & toxic) <= 3
+
+
+def test_cut_never_parts_equal_scores():
+    assert best_cut([0.0, 0.0, 0.0, 1.0], [False, True, False, True]) == 0.5
+    assert best_cut([0.0, 0.0], [True, False]) < 0
+
+
 def test_top_k_is_exact(spark):
     scores = np.random.default_rng(2).normal(0, 1000, 500).tolist() + [1e12, -1e12]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(scores)], "doc_id long, score double")
