@@ -5,7 +5,8 @@ sentence) and units after a number become typed placeholders. Windows of
 template words are hashed, and the documents' windows are joined with the
 benchmark's. A match only counts where placeholders are filled consistently:
 within one aligned passage, the same value of the item must always stand for
-the same value of the document, and the reverse.
+the same value of the document, and the reverse. Windows of the plain words
+match on their own, whatever their case and however few of them are literal.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ UNITS = (
 # Bits of the filter that drops document windows whose hash no benchmark window has.
 _FILTER_BITS = 22
 _BATCH_BYTES = 1 << 20
-_NUMBER, _NAME, _UNIT = (mix(np.array([n], np.uint64))[0] for n in (11, 12, 13))
+_NUMBER, _NAME, _UNIT, _PLAIN = (mix(np.array([n], np.uint64))[0] for n in (11, 12, 13, 14))
 _UNIT_HASHES = np.sort(np.unique(tokens(pa.array([" ".join(UNITS)]), lower=True).hash))
 
 
@@ -42,16 +43,19 @@ def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 
 def template_windows(texts: pa.Array, words: int) -> tuple[np.ndarray, ...]:
-    """Every window of template words: row, position, hash, and the words' own hashes where they fill a placeholder.
+    """Every window of template words and of plain words.
+
+    Returns row, position, hash, the words' own hashes where they fill a
+    placeholder, and whether the position has a window of template words.
 
     Symbols are left out of templates. A text with fewer words than a window
-    is one window of its own, padded; more than half of a window's words must
-    be literal.
+    is one window of its own, padded; more than half of a template window's
+    words must be literal.
     """
     t = tokens(texts, lower=True)
     word = np.flatnonzero(t.is_word)
     if not len(word):
-        return tuple(np.empty(0, k) for k in (np.int64, np.int64, np.uint64)) + (np.empty((0, words), np.uint64),)
+        return tuple(np.empty(0, k) for k in (np.int64, np.int64, np.uint64)) + (np.empty((0, words), np.uint64), np.empty(0, bool))
     first = t.data[t.start[word]]
     digits = np.concatenate(([0], np.cumsum((t.data >= 48) & (t.data <= 57))))
     number = digits[t.end[word]] - digits[t.start[word]] == t.end[word] - t.start[word]
@@ -74,37 +78,44 @@ def template_windows(texts: pa.Array, words: int) -> tuple[np.ndarray, ...]:
     position = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
     at = starts[of] + position
     hashes, literals = np.zeros(len(of), np.uint64), np.zeros(len(of), np.int64)
-    slots = np.zeros((len(of), words), np.uint64)
+    plain, slots = np.full(len(of), _PLAIN), np.zeros((len(of), words), np.uint64)
     for j in range(words):
         there = position + j < counts[of]
         i = np.minimum(at + j, len(word) - 1)
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + np.where(there, template[i], np.uint64(1))
+        plain = plain * np.uint64(0x9E3779B97F4A7C15) + np.where(there, value[i], np.uint64(1))
         slots[:, j] = np.where(there, slot[i], 0)
         literals += there & (slot[i] == 0)
     kept = 2 * literals > np.minimum(counts[of], words)
-    return of[kept], position[kept], mix(hashes[kept]), slots[kept]
+    return (
+        np.concatenate((of[kept], of)),
+        np.concatenate((position[kept], position)),
+        mix(np.concatenate((hashes[kept], plain))),
+        np.concatenate((slots[kept], np.zeros_like(slots))),
+        np.concatenate((kept[kept], kept)),
+    )
 
 
 def _windows(df: DataFrame, id_col: str, text_col: str, words: int, wanted: np.ndarray | None) -> DataFrame:
-    """Columns ``id``, ``position``, ``hash`` and ``slots``; with a filter, only windows that pass it."""
+    """Columns ``id``, ``position``, ``hash``, ``slots`` and ``templated``; with a filter, only windows that pass it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _BATCH_BYTES):
-            row, position, hashes, slots = template_windows(batch.column(1), words)
+            row, position, hashes, slots, templated = template_windows(batch.column(1), words)
             if wanted is not None:
                 bit = (hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
                 hit = np.flatnonzero(wanted[bit >> 6] >> (bit & 63).astype(np.uint64) & np.uint64(1))
-                row, position, hashes, slots = row[hit], position[hit], hashes[hit], slots[hit]
+                row, position, hashes, slots, templated = row[hit], position[hit], hashes[hit], slots[hit], templated[hit]
             offsets = pa.array(np.arange(len(row) + 1, dtype=np.int32) * words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), pa.array(position), pa.array(hashes.view(np.int64)),
-                 pa.ListArray.from_arrays(offsets, pa.array(slots.ravel().view(np.int64)))],
-                ["id", "position", "hash", "slots"],
+                 pa.ListArray.from_arrays(offsets, pa.array(slots.ravel().view(np.int64))), pa.array(templated)],
+                ["id", "position", "hash", "slots", "templated"],
             )
 
     id_type = df.schema[id_col].dataType.simpleString()
     texts = df.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return texts.mapInArrow(run, f"id {id_type}, position long, hash long, slots array<long>")
+    return texts.mapInArrow(run, f"id {id_type}, position long, hash long, slots array<long>, templated boolean")
 
 
 def _filter(windows: DataFrame) -> np.ndarray:
@@ -131,21 +142,26 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Documents that contain at least ``min_share`` of a benchmark item's windows.
 
+    The share is that of all positions or of those with a window of template
+    words, whichever is larger; either kind of window matches a position.
+
     Returns ``doc_id``, ``item_id``, ``share`` and ``changed`` (whether some
     placeholder was filled differently), one row per document and item. Rows
     without an id, and texts without words, match nothing; rows that repeat an
     id are looked at together.
     """
     items = materialize(_windows(benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col, words, None))
-    items = items.dropDuplicates(["id", "position"])
-    sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count("*").alias("windows"))
+    items = items.dropDuplicates(["id", "position", "hash"])
+    sizes = items.groupBy(F.col("id").alias("item_id")).agg(
+        F.count_distinct("position").alias("windows"), F.count_distinct(F.expr("if(templated, position, null)")).alias("templates")
+    )
     found = _windows(docs.where(F.col(id_col).isNotNull()), id_col, text_col, words, _filter(items))
     matches = found.select(F.col("id").alias("doc_id"), "hash", F.col("position").alias("at"), F.col("slots").alias("filled")).join(
-        items.select(F.col("id").alias("item_id"), "hash", "position", "slots"), "hash"
+        items.select(F.col("id").alias("item_id"), "hash", "position", "slots", "templated"), "hash"
     )
     passage = ["doc_id", "item_id", (F.col("at") - F.col("position")).alias("shift")]
     pairs = F.filter(F.arrays_zip("slots", "filled"), lambda p: p["slots"] != 0)
-    matches = materialize(matches.select(*passage, "position", pairs.alias("pairs")))
+    matches = materialize(matches.select(*passage, "position", "templated", pairs.alias("pairs")))
     passage[2] = "shift"
     # A value that stands for two others, in either direction, makes its passage inconsistent.
     values = matches.select(*passage, F.explode("pairs").alias("p")).select(*passage, "p.slots", "p.filled").distinct()
@@ -158,10 +174,14 @@ def find_benchmark_items(
     consistent = F.coalesce((F.col("n") == F.col("n_slots")) & (F.col("n") == F.col("n_filled")), F.lit(True))
     return (
         matches.join(slots, passage, "left")
-        .where(consistent)
+        .where(consistent | (F.size("pairs") == 0))
         .groupBy("doc_id", "item_id")
-        .agg(F.count_distinct("position").alias("matched"), F.max(F.coalesce("differs", F.lit(False))).alias("changed"))
+        .agg(
+            F.count_distinct("position").alias("matched"),
+            F.count_distinct(F.expr("if(templated, position, null)")).alias("matched_templates"),
+            F.max(F.coalesce("differs", F.lit(False))).alias("changed"),
+        )
         .join(sizes, "item_id")
-        .select("doc_id", "item_id", (F.col("matched") / F.col("windows")).alias("share"), "changed")
+        .select("doc_id", "item_id", F.expr("greatest(matched / windows, try_divide(matched_templates, templates))").alias("share"), "changed")
         .where(F.col("share") >= min_share)
     )

@@ -45,3 +45,14 @@ def test_finds_items(spark):
     assert got[11, 1] == (1.0, True)
     assert find_benchmark_items(frame.limit(0), items).count() == 0
     assert find_benchmark_items(frame, items.limit(0)).count() == 0
+
+
+def test_finds_verbatim_items_of_few_literal_words_and_in_other_case(spark):
+    # Invented questions.
+    items = [(1, "What is 12 + 30 * 5?"), (2, "Add 15, 20 and 35."), (3, "Did Anna Berg meet Carl Dorn in Rome or did Eva Falk see Carl Dorn?")]
+    rng = random.Random(5)
+    docs = [(i, f"{filler(rng)}\n{text}\n{filler(rng)}") for i, text in items]
+    docs += [(4, docs[2][1].upper()), (5, docs[2][1].lower()), (6, f"{filler(rng)}\nAdd 16, 21 and 36.\n{filler(rng)}")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = find_benchmark_items(frame, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2), (3, 3), (4, 3), (5, 3)}
