@@ -21,6 +21,7 @@ from logis.llm.exact_duplicates import exact_duplicates
 from logis.llm.line_duplicates import duplicate_lines
 from logis.llm.near_duplicates import near_duplicates
 from logis.llm.resampling import select_quality
+from logis.llm.toxicity import score_toxicity
 from logis.llm.url_filter import judge_urls
 from logis.sources.store import work_root
 
@@ -150,3 +151,10 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def superfluous_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the numbers of its lines that an earlier line equals or resembles."""
     return duplicate_lines(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity; a fifth of the documents is held out, so that their labels can judge the scores."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scores = score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")

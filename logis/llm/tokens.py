@@ -41,6 +41,12 @@ class Tokens:
     end: np.ndarray
     hash: np.ndarray
     is_word: np.ndarray
+    sums: np.ndarray
+
+    def words(self) -> Tokens:
+        """The tokens that are words, without symbols."""
+        kept = self.is_word
+        return Tokens(self.data, self.row[kept], self.start[kept], self.end[kept], self.hash[kept], kept[kept], self.sums)
 
 
 def tokens(texts: pa.Array, lower: bool) -> Tokens:
@@ -61,4 +67,9 @@ def tokens(texts: pa.Array, lower: bool) -> Tokens:
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(shown * _powers(_BASE, len(data)))))
     value = (sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start]
     row = np.searchsorted(offsets, start, side="right") - 1
-    return Tokens(data, row, start, end, mix(value), kind[start] == _WORD)
+    return Tokens(data, row, start, end, mix(value), kind[start] == _WORD, sums)
+
+
+def rolling_hashes(tokens: Tokens, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of any stretches of the bytes that ``tokens`` were cut from, equal for equal stretches."""
+    return mix((tokens.sums[end] - tokens.sums[start]) * _powers(_INVERSE, len(tokens.sums))[start])
