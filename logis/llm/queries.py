@@ -19,6 +19,7 @@ from logis.llm import chat, pieces, token_store, warc
 from logis.llm.decontamination import find_benchmark_items
 from logis.llm.exact_duplicates import exact_duplicates
 from logis.llm.line_duplicates import duplicate_lines
+from logis.llm.manifest import dataset_manifest, verify
 from logis.llm.near_duplicates import near_duplicates
 from logis.llm.resampling import select_quality
 from logis.llm.toxicity import score_toxicity
@@ -158,3 +159,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     scores = score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """Each document's place in the dataset's hash tree, and whether its ``received`` text is the original one."""
+    return verify(dataset_manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], received_col="received"))
