@@ -21,6 +21,7 @@ from logis.llm.exact_duplicates import exact_duplicates
 from logis.llm.line_duplicates import duplicate_lines
 from logis.llm.manifest import dataset_manifest, verify
 from logis.llm.near_duplicates import near_duplicates
+from logis.llm.repeats import collapse_runs
 from logis.llm.resampling import select_quality
 from logis.llm.toxicity import score_toxicity
 from logis.llm.url_filter import judge_urls
@@ -164,3 +165,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def verified_documents(docs: DataFrame) -> DataFrame:
     """Each document's place in the dataset's hash tree, and whether its ``received`` text is the original one."""
     return verify(dataset_manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], received_col="received"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Per document its longest run of repeated words, and checksums of all runs and of the text without the repeats."""
+    order = lambda r: F.struct((-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    longest = F.get(F.array_sort(F.transform("runs", order)), F.lit(0))
+    length = -F.col("longest.shorter")
+    return (
+        collapse_runs(docs)
+        .withColumn("longest", longest)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "longest.start",
+            length.alias("length"),
+            "longest.period",
+            F.floor(1000 * length / F.col("longest.period")).alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
