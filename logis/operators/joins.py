@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_null_safe(
@@ -17,7 +18,7 @@ def join_null_safe(
     shuffled (or broadcast) equi-join, not a nested loop.
     """
     l, r = left.alias("_l"), right.alias("_r")
-    cond = reduce(lambda a, b: a & b, [l[k].eqNullSafe(r[k]) for k in keys])
+    cond = reduce(lambda a, b: a & b, [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys])
     joined = l.join(r, cond, how)
     if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
         return joined

@@ -33,7 +33,7 @@ def aggregate_by_commune(clean: DataFrame, stored_input: bool = False) -> DataFr
         F.avg("prix_m2").alias("prix_m2_moyen"),
         F.min(F.when(F.col("commune").isNotNull(), F.struct("line_no", "commune"))).alias("_name"),
     )
-    medians = exact_quantiles(keyed, COMMUNE_KEY, "prix_m2", {"prix_m2_median": 0.5}).drop("n")
+    medians = exact_quantiles(keyed, COMMUNE_KEY, "prix_m2", {"prix_m2_median": 0.5}, stored=True).drop("n")
     return join_null_safe(sums, medians, COMMUNE_KEY).select(
         *COMMUNE_KEY,
         F.col("_name.commune").alias("commune"),
@@ -54,7 +54,7 @@ def price_statistics(clean: DataFrame) -> DataFrame:
         F.max("prix_m2").alias("maximum"),
     )
     quartiles = exact_quantiles(
-        clean, STATS_KEY, "prix_m2", {"q1": 0.25, "mediane": 0.5, "q3": 0.75}
+        clean, STATS_KEY, "prix_m2", {"q1": 0.25, "mediane": 0.5, "q3": 0.75}, stored=True
     ).drop("n")
     return join_null_safe(basic, quartiles, STATS_KEY).select(
         *STATS_KEY,

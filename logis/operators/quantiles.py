@@ -1,13 +1,12 @@
-"""Exact per-group quantiles that never hold a whole large group in one task.
+"""Exact per-group quantiles by the leading digits of the values.
 
 A median over a hash aggregate keeps every distinct value of a group in one
-task's memory, which fails when one commune holds a large share of all sales.
-Here all values are range-partitioned and sorted on (group, value), so a large
-group spreads over many partitions. The sorted, numbered values are
-checkpointed once, so every later step sees the same numbering. Each partition
-reports, per group, how many values it holds; a small window over those chunk
-counts gives each chunk's offset inside its group, and the rows at the wanted
-positions are picked with one join against the (small) chunk table.
+task's memory, and sorting moves every value. Here the values are only
+counted, per group and bin; a bin holds the values that share their leading
+digits on a logarithmic scale. The counts tell which bin holds a wanted
+position, and only the values of that bin are looked at. A bin with more than
+``LIST`` values is cut into finer ones first, so a group of any size never
+lands in one task.
 
 Quantile ``p`` of ``n`` sorted values ``s(0..n-1)`` is taken at position
 ``p * (n - 1)`` with linear interpolation between neighbours, which for
@@ -18,12 +17,37 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logis.operators.joins import join_null_safe
 from logis.sources.store import materialize
 
+# Bins for values that differ by a factor of e, and finer bins that a crowded one is cut into.
+BINS = 64
+FINER = 1024
+# Values of one bin that a task may hold at once.
+LIST = 10_000
+
+
+def _positions(probs: Mapping[str, float], n: Column) -> dict[str, Column]:
+    return {name: F.lit(float(p)) * (n - 1) for name, p in probs.items()}
+
+
+def _counted(values: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
+    """Number, smallest and largest value of every bin, and how many values of its group are before it."""
+    bins = values.groupBy(*keys, *carried, "_bin").agg(
+        F.count("*").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    )
+    before = Window.partitionBy(*keys, *carried).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    return bins.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+
+
+def _holding(bins: DataFrame, wanted: Column) -> DataFrame:
+    """The bins that hold some of the ``wanted`` positions, counted from the start of each bin's group."""
+    end = F.col("_before") + F.col("_n")
+    return bins.withColumn("_wanted", F.filter(wanted, lambda p: (p >= F.col("_before")) & (p < end))).where(F.size("_wanted") > 0)
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -31,56 +55,49 @@ def exact_quantiles(
     value: str,
     probs: Mapping[str, float],
     count_name: str = "n",
+    stored: bool = False,
 ) -> DataFrame:
-    """Per group of ``keys``: the count of non-null ``value`` and one column per quantile."""
+    """Per group of ``keys``: the count of non-null ``value`` and one column per quantile.
+
+    The values are read two or more times; ``stored`` says that ``df`` is cheap
+    to read again, otherwise they are stored first.
+    """
     keys = list(keys)
     values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ordered = (
-        values.repartitionByRange(*keys, "_v")
-        .sortWithinPartitions(*keys, "_v")
-        .withColumns({"_pid": F.spark_partition_id(), "_idx": F.monotonically_increasing_id()})
-    )
-    # Partition ids and row indexes must be the same wherever they are read
-    # below; a reliable checkpoint materialises them once (and cuts lineage).
-    ordered = materialize(ordered)
-    chunks = ordered.groupBy("_pid", *keys).agg(
-        F.count("*").alias("_cnt"), F.min("_idx").alias("_first")
-    )
-    group = Window.partitionBy(*keys)
-    before = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumns(
-        {
-            "_offset": F.coalesce(F.sum("_cnt").over(before), F.lit(0)),
-            "_n": F.sum("_cnt").over(group),
-        }
+    if not stored:
+        values = materialize(values)
+    # Rounded logarithms never fall as values rise, so the bins are in order.
+    values = values.withColumn("_digits", F.floor(F.signum("_v") * F.log1p(F.abs("_v")) * BINS))
+    bins = _counted(values.withColumn("_bin", F.col("_digits")), keys)
+    bins = bins.withColumn("_total", F.sum("_n").over(Window.partitionBy(*keys)))
+    places = [f(p).cast("long") for p in _positions(probs, F.col("_total")).values() for f in (F.floor, F.ceil)]
+    columns = [*keys, "_digits", "_total", "_before", "_n", "_lo", "_hi", "_wanted"]
+    found = materialize(_holding(bins, F.array_distinct(F.array(*places))).withColumnRenamed("_bin", "_digits").select(*columns))
+    crowded = (F.col("_n") > LIST) & (F.col("_lo") < F.col("_hi"))
+    inside = F.col("_v").between(F.col("_lo"), F.col("_hi"))
+    while not found.where(crowded).isEmpty():
+        cut = found.where(crowded).select(*keys, "_digits", "_total", "_wanted", "_lo", "_hi", F.col("_before").alias("_start"))
+        share = (F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
+        finer = join_null_safe(values, cut, [*keys, "_digits"]).where(inside).withColumn("_bin", F.floor(share * FINER))
+        finer = _counted(finer.drop("_lo", "_hi"), keys, "_digits", "_total", "_start", "_wanted")
+        finer = _holding(finer.withColumn("_before", F.col("_before") + F.col("_start")), F.col("_wanted"))
+        found = materialize(found.where(~crowded).unionByName(finer.select(*columns)))
+    # A bin of equal values needs no second look.
+    alike = found.where("_lo = _hi").select(*keys, "_total", "_before", "_wanted", F.array("_lo").alias("_list"))
+    listed = (
+        join_null_safe(values, found.where("_lo < _hi"), [*keys, "_digits"])
+        .where(inside)
+        .groupBy(*keys, "_total", "_before", "_wanted")
+        .agg(F.sort_array(F.collect_list("_v")).alias("_list"))
     )
-    targets = []
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        targets.append((name, F.floor(pos), F.ceil(pos), pos))
-    # A chunk is needed only if it holds one of the wanted positions.
-    end = F.col("_offset") + F.col("_cnt")
-    holds = None
-    for _, lo, hi, _ in targets:
-        c = ((lo >= F.col("_offset")) & (lo < end)) | ((hi >= F.col("_offset")) & (hi < end))
-        holds = c if holds is None else holds | c
-    needed = chunks.where(holds)
-    picked = join_null_safe(ordered, needed, ["_pid", *keys]).withColumn(
-        "_pos", F.col("_offset") + F.col("_idx") - F.col("_first")
+    at = lambda p: F.struct(p.alias("at"), F.get("_list", F.least(p - F.col("_before"), F.size("_list") - 1).cast("int")).alias("v"))
+    picked = alike.unionByName(listed).select(*keys, "_total", F.transform("_wanted", at).alias("_picked"))
+    groups = picked.groupBy(*keys).agg(
+        F.first("_total").alias(count_name), F.map_from_entries(F.array_distinct(F.flatten(F.collect_list("_picked")))).alias("_at")
     )
-    aggs = [F.first("_n").alias(count_name)]
-    for name, lo, hi, _ in targets:
-        aggs.append(F.max(F.when(F.col("_pos") == lo, F.col("_v"))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when(F.col("_pos") == hi, F.col("_v"))).alias(f"_{name}_hi"))
-    per_group = picked.groupBy(*keys).agg(*aggs)
     out = [*keys, F.col(count_name).cast("bigint").alias(count_name)]
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col(count_name) - 1)
-        lo_v, hi_v = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
-        frac = pos - F.floor(pos)
-        out.append(
-            F.when(frac == 0, lo_v)
-            .otherwise((F.lit(1.0) - frac) * lo_v + frac * hi_v)
-            .alias(name)
-        )
-    return per_group.select(*out)
+    for name, position in _positions(probs, F.col(count_name)).items():
+        low, high = (F.try_element_at("_at", f(position).cast("long")) for f in (F.floor, F.ceil))
+        part = position - F.floor(position)
+        out.append(F.when(part == 0, low).otherwise((F.lit(1.0) - part) * low + part * high).alias(name))
+    return groups.select(*out)

@@ -72,9 +72,13 @@ def filter_positive_value(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("valeur_fonciere") > 0)
 
 
-def positive_sale_rows(register: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Ordinary-sale rows with a positive parsed price: the lines sales are built from."""
-    return filter_positive_value(parse_amounts(filter_sales(register, s)))
+def positive_sale_rows(register: DataFrame, s: Settings = DEFAULT_SETTINGS, parsed: bool = False) -> DataFrame:
+    """Ordinary-sale rows with a positive parsed price: the lines sales are built from.
+
+    ``parsed`` says that price and surface are numbers already.
+    """
+    rows = filter_sales(register, s)
+    return filter_positive_value(rows if parsed else parse_amounts(rows))
 
 
 def filter_built_units(rows: DataFrame) -> DataFrame:
@@ -165,9 +169,9 @@ def sale_summary(unit_rows: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFr
     )
 
 
-def sales_of(register: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Sale summary straight from the register."""
-    return sale_summary(units(positive_sale_rows(register, s)), s)
+def sales_of(register: DataFrame, s: Settings = DEFAULT_SETTINGS, parsed: bool = False) -> DataFrame:
+    """Sale summary straight from the register, whose amounts may be ``parsed`` already."""
+    return sale_summary(units(positive_sale_rows(register, s, parsed)), s)
 
 
 def identify_sales(register: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -293,15 +297,15 @@ REJECT_REASONS = (
 )
 
 
-def register_rejects(register: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def register_rejects(register: DataFrame, s: Settings = DEFAULT_SETTINGS, parsed: bool = False) -> DataFrame:
     """Every register row that is not a clean sale, with the first rule that excluded it.
 
     Rejects and clean sales partition the register's lines. Unit
     representatives learn their sale's status from the sale summary; every
     line then finds its status by ``line_no``.
     """
-    parsed = parse_amounts(register)
-    u = units(filter_positive_value(filter_sales(parsed, s)))
+    parsed = register if parsed else parse_amounts(register)
+    u = units(positive_sale_rows(parsed, s, parsed=True))
     sales = sale_summary(u, s)
     # Bare-land pseudo-units keep their status too (their lines are rejected
     # earlier as bare land), so both uses of the units are one computation.

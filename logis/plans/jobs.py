@@ -23,8 +23,8 @@ from logis.sources.indicators import read_indicators
 from logis.sources.register import read_register
 from logis.sources.store import (
     materialize,
-    read_departments,
     read_slices,
+    requested,
     slices_of,
     work_root,
     write_slices,
@@ -89,14 +89,11 @@ def scan_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_commune_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored commune prices of every department listed in the table, codes as text."""
-    path = f"{data_dir}/prior_commune_prices.parquet"
     stored = prior_prices(spark, data_dir)
     departments = sorted(
         r[0] for r in stored.select("departement").distinct().collect() if r[0] is not None
     )
-    return read_departments(spark, path, COMMUNE_PRICES, departments=departments).select(
-        *column_names(COMMUNE_PRICES)
-    )
+    return requested(stored, "prior_commune_prices", departments)
 
 
 def union_departments(spark: SparkSession, data_dir: str) -> DataFrame:

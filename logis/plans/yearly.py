@@ -15,7 +15,6 @@ import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +23,16 @@ from logis.operators import income as inc
 from logis.operators import quality, ranking
 from logis.operators.prices import aggregate_by_commune
 from logis.operators.reports import funnel_from
-from logis.operators.sales import clean_from_sales, register_rejects, sales_of
+from logis.operators.sales import clean_from_sales, parse_amounts, register_rejects, sales_of
 from logis.schemas import CLEAN_SALES, COMMUNE_PRICES, FUNNEL, MART, PURCHASING_POWER, REJECTS
 from logis.sources.store import (
     in_slices,
     materialize,
-    read_departments,
     read_slices,
+    requested,
     save_table,
     slices_of,
+    stored_once,
     write_slices,
 )
 
@@ -82,6 +82,9 @@ class Layout:
         return self.path("data_checks")
 
 
+# Row groups of a few megabytes let every later scan share one file among tasks.
+_SPLITTABLE = {"parquet.block.size": str(4 << 20)}
+
 PUBLISHED_PRICES = "prix_commune"
 PUBLISHED_POWER = "pouvoir_achat"
 STAGING_VIEW = "stg_pouvoir_achat"
@@ -111,11 +114,14 @@ def missing_departments(register: DataFrame, departments: Sequence[str]) -> list
 
 def report_missing_departments(register: DataFrame, departments: Sequence[str]) -> list[str]:
     """Log and warn about requested departments without register rows; return them."""
-    skipped = missing_departments(register, departments)
+    return _warn_of_missing(missing_departments(register, departments))
+
+
+def _warn_of_missing(skipped: list[str]) -> list[str]:
     for dep in skipped:
         msg = f"department {dep!r} has no register row; skipped"
         log.warning(msg)
-        warnings.warn(msg, stacklevel=3)
+        warnings.warn(msg, stacklevel=4)
     return skipped
 
 
@@ -136,41 +142,32 @@ def ingest_register(
 ) -> IngestResult:
     """Clean the register, aggregate commune prices and store both per vintage and department.
 
+    The register is read once: its lines are parsed and stored for the passes
+    that rebuild sales, count lines and look up texts, and deleted afterwards.
     Departments and vintages default to every one present. Requested
     departments without rows are reported and skipped. A processed slice
     that yields no clean sale is emptied. The returned prices are the
     stored table read back; the funnel holds the six counts per slice.
     """
     spark = register.sparkSession
-    skipped = report_missing_departments(register, departments) if departments is not None else []
     selected = select_departments(register, departments)
     if vintages is not None:
         selected = selected.where(F.col("annee").isin(list(vintages)))
-
-    sales = sales_of(selected, s).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # The funnel has one row per slice with register lines: exactly the
-        # processed slices. Computing it first also fills the sale cache.
-        funnel_rows = funnel_from(selected, sales, s).collect()
+    with stored_once(parse_amounts(selected), "parsed-register", **_SPLITTABLE) as lines:
+        sales = materialize(sales_of(lines, s, parsed=True))
+        # One row per slice with register lines: exactly the processed slices.
+        funnel_rows = funnel_from(lines, sales, s).collect()
         processed = [(r["annee"], r["departement"]) for r in funnel_rows]
-        write_slices(
-            clean_from_sales(sales, selected, s), layout.clean_sales, CLEAN_SALES, processed
-        )
-    finally:
-        sales.unpersist()
-    funnel = spark.createDataFrame(funnel_rows, FUNNEL)
-    if keep_rejects:
-        write_slices(register_rejects(selected, s), layout.rejects, REJECTS, processed)
-
+        write_slices(clean_from_sales(sales, lines, s), layout.clean_sales, CLEAN_SALES, processed)
+        if keep_rejects:
+            write_slices(register_rejects(lines, s, parsed=True), layout.rejects, REJECTS, processed)
+    present = {departement for _, departement in processed}
+    skipped = _warn_of_missing([d for d in departments or () if d not in present])
     stored_clean = read_slices(spark, layout.clean_sales, CLEAN_SALES).where(in_slices(processed))
-    write_slices(
-        aggregate_by_commune(stored_clean, stored_input=True),
-        layout.commune_prices,
-        COMMUNE_PRICES,
-        processed,
-    )
+    prices = aggregate_by_commune(stored_clean, stored_input=True)
+    write_slices(prices, layout.commune_prices, COMMUNE_PRICES, processed)
     prices = read_slices(spark, layout.commune_prices, COMMUNE_PRICES)
-    return IngestResult(prices=prices, funnel=funnel, skipped=skipped)
+    return IngestResult(prices=prices, funnel=spark.createDataFrame(funnel_rows, FUNNEL), skipped=skipped)
 
 
 @dataclass
@@ -270,10 +267,7 @@ def run_affordability(
     """
     spark = register.sparkSession
     ingested = ingest_register(register, layout, departments, vintages, s)
-    fresh = read_departments(
-        spark, layout.commune_prices, COMMUNE_PRICES,
-        departments=departments, vintages=vintages,
-    )
+    fresh = requested(ingested.prices, layout.commune_prices, departments, vintages)
     enriched = enrich_purchasing_power(fresh, indicators, layout, s, slices_of(ingested.funnel))
     publish_tables(spark, layout)
     built = build_mart(spark, layout, min_sales, s, fail_on_violation)

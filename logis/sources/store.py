@@ -1,22 +1,24 @@
-"""Stored tables partitioned by vintage and department.
-
-A run replaces only the (vintage, department) slices it processed: the
-write uses dynamic partition overwrite, and a processed slice that ended
-with no rows is overwritten with an empty file so that stale rows from an
-earlier run do not survive. Tables are always read back with their declared
-schema, so codes stay text.
+"""Stored tables partitioned by vintage and department, replaced all or nothing.
+
+Every write stores its rows as a new version of the slices it processed and
+then adds one small file to the table's manifest, which names them. Readers
+take each slice from the latest version that the manifest names for it. Until
+that file is there they see the old table, afterwards the new one, and a reader
+that started earlier keeps its own. A processed slice without rows is named
+too, and is empty from then on. Tables are read with their declared schema, so
+codes stay text.
 """
 
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 import tempfile
 import uuid
 import warnings
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,26 +27,7 @@ from logis.schemas import SLICE
 
 log = logging.getLogger(__name__)
 
-# Characters Spark escapes as %XX in partition directory names.
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(i) for i in range(1, 32)}
-# Concurrent jobs used to empty processed slices that ended without rows.
-EMPTY_SLICE_WRITERS = 8
-# Directory value Spark uses for a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def escape_partition_value(value: str | None) -> str:
-    """Directory name of a partition value, as Spark writes it (null and empty alike)."""
-    if value is None or value == "":
-        return NULL_PARTITION
-    return "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in value)
-
-
-def slice_path(root: str, annee: str | None, departement: str | None) -> str:
-    return (
-        f"{root.rstrip('/')}/annee={escape_partition_value(annee)}"
-        f"/departement={escape_partition_value(departement)}"
-    )
+_MANIFEST = T.StructType([T.StructField(c, T.StringType()) for c in (*SLICE, "version")])
 
 
 def checkpoint_base(spark: SparkSession) -> str:
@@ -82,6 +65,19 @@ def work_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_base(spark).rstrip('/')}/logis/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def stored_once(df: DataFrame, name: str, **options: str) -> Iterator[DataFrame]:
+    """``df`` as a Parquet table that several passes can read; it is deleted at the end."""
+    spark = df.sparkSession
+    path = work_root(spark, name)
+    try:
+        df.write.options(**options).parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _slice_keys(slices: Iterable[tuple[str | None, str | None]]) -> list[tuple[str | None, str | None]]:
     return sorted(set(slices), key=lambda k: (k[0] or "", k[1] or ""))
 
@@ -94,97 +90,79 @@ def slices_of(df: DataFrame) -> list[tuple[str | None, str | None]]:
 _SEP, _NULL = "\u0001", "\u0002"
 
 
-def _slice_code(annee: F.Column, departement: F.Column) -> F.Column:
+def _code(values: Iterable[str | None]) -> str:
     # An empty partition value is stored as null, so both name the same slice.
-    return F.concat(
-        F.coalesce(F.nullif(annee, F.lit("")), F.lit(_NULL)),
-        F.lit(_SEP),
-        F.coalesce(F.nullif(departement, F.lit("")), F.lit(_NULL)),
-    )
+    return _SEP.join(v or _NULL for v in values)
 
 
-def _code(value: str | None) -> str:
-    return _NULL if value is None or value == "" else value
+def _is_one_of(columns: Sequence[str], rows: Iterable[Iterable[str | None]]) -> F.Column:
+    """Whether partition columns have the values of one of the rows, so that a scan prunes all others.
 
-
-def in_slices(slices: Sequence[tuple[str | None, str | None]]) -> F.Column:
-    """Predicate on the partition columns only, so the scan prunes other slices.
-
-    One set-membership test over an encoding of both columns (nulls
-    included), which stays flat however many slices are listed.
+    One membership test over an encoding of the columns, nulls included, which
+    stays flat however many rows there are.
     """
-    codes = sorted({f"{_code(a)}{_SEP}{_code(d)}" for a, d in slices})
+    codes = sorted({_code(row) for row in rows})
     if not codes:
         return F.lit(False)
-    return _slice_code(F.col("annee"), F.col("departement")).isin(codes)
+    text = [F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(_NULL)) for c in columns]
+    return F.concat_ws(_SEP, *text).isin(codes)
+
+
+def in_slices(slices: Sequence[tuple[str | None, str | None]]) -> F.Column:
+    """Predicate for rows of the given (vintage, department) slices."""
+    return _is_one_of(SLICE, slices)
+
+
+def _current_versions(spark: SparkSession, root: str) -> list[tuple[str | None, str | None, str]]:
+    """The latest version of every slice; one small row per slice reaches the driver."""
+    named = spark.read.schema(_MANIFEST).parquet(f"{root}/manifest")
+    return [tuple(r) for r in named.groupBy(*SLICE).agg(F.max("version")).collect()]
+
+
+def _publish_version(spark: SparkSession, root: str, version: str, slices: Sequence[tuple[str | None, str | None]]) -> None:
+    """Make a stored version current. Its one file appears in the manifest whole or not at all."""
+    rows = [(annee or None, departement or None, version) for annee, departement in _slice_keys(slices)]
+    spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("append").parquet(f"{root}/manifest")
 
 
 def write_slices(
-    df: DataFrame,
-    root: str,
-    schema: T.StructType,
-    processed: Sequence[tuple[str | None, str | None]],
+    df: DataFrame, root: str, schema: T.StructType, processed: Sequence[tuple[str | None, str | None]]
 ) -> None:
-    """Replace the processed slices of a partitioned table with the rows of ``df``.
+    """Replace the processed slices of a table with the rows of ``df``; other slices stay.
 
-    Slices present in ``df`` are replaced by dynamic partition overwrite;
-    processed slices without rows get an empty file; other slices stay.
-    Running the same write again leaves the same table.
+    ``df`` must hold rows of processed slices only. Running the same write again
+    leaves the same table, and so does a write that was stopped before its end.
+    Two writers of the same slice at once leave the rows of one of them.
     """
-    spark = df.sparkSession
-    data_cols = [f.name for f in schema.fields if f.name not in SLICE]
+    spark, root = df.sparkSession, root.rstrip("/")
+    try:
+        last = max((int(v.split("-")[0]) for *_, v in _current_versions(spark, root)), default=0)
+    except AnalysisException:
+        last = 0
+    version = f"{last + 1:012d}-{uuid.uuid4().hex[:12]}"
     # Rebalancing on the slice columns gives each slice few files, while
     # adaptive execution splits a very large slice over several tasks.
-    out = (
-        df.select(*data_cols, *SLICE)
-        .hint("rebalance", *SLICE)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        present = set(slices_of(out))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*SLICE)
-            .parquet(root)
-        )
-    finally:
-        out.unpersist()
-    empty_schema = T.StructType([f for f in schema.fields if f.name not in SLICE])
-    empty = spark.createDataFrame([], empty_schema)
-    # An empty and a null partition value share one folder, so they are one slice here.
-    folders = {slice_path(root, *key) for key in present}
-    stale = sorted({slice_path(root, *key) for key in processed} - folders)
-    # One tiny write per emptied slice; they are independent, so they run as
-    # concurrent jobs rather than one after another.
-    with ThreadPoolExecutor(max_workers=EMPTY_SLICE_WRITERS) as pool:
-        list(
-            pool.map(
-                lambda path: empty.write.mode("overwrite").parquet(path), stale
-            )
-        )
+    out = df.select(*[f.name for f in schema.fields]).hint("rebalance", *SLICE)
+    out.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", *SLICE).parquet(f"{root}/data")
+    _publish_version(spark, root, version, processed)
 
 
 def read_slices(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """A stored partitioned table with its declared schema (partition values stay text)."""
-    return spark.read.schema(schema).parquet(root).select(
-        *[F.col(f.name).cast(f.dataType) for f in schema.fields]
-    )
+    """The current rows of a table written by :func:`write_slices`, with its declared schema."""
+    root = root.rstrip("/")
+    versions = _current_versions(spark, root)
+    stored = spark.read.schema(T.StructType([*schema.fields, _MANIFEST["version"]])).parquet(f"{root}/data")
+    return stored.where(_is_one_of(_MANIFEST.names, versions)).select(*schema.names)
 
 
-def read_departments(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    departments: Sequence[str] | None = None,
-    vintages: Sequence[str] | None = None,
+def requested(
+    df: DataFrame, name: str, departments: Sequence[str] | None = None, vintages: Sequence[str] | None = None
 ) -> DataFrame:
-    """Stored rows of the requested departments and vintages, codes as text.
+    """Rows of the requested departments and vintages of a table called ``name``.
 
     A requested department without rows is skipped with a warning, not an
     error. ``None`` requests every department (or vintage).
     """
-    df = read_slices(spark, path, schema)
     if vintages is not None:
         df = df.where(F.col("annee").isin(list(vintages)))
     if departments is not None:
@@ -192,12 +170,23 @@ def read_departments(
         present = {r[0] for r in df.select("departement").distinct().collect()}
         for dep in departments:
             if dep not in present:
-                msg = f"no stored slice for department {dep!r} in {path}; skipped"
+                msg = f"no stored slice for department {dep!r} in {name}; skipped"
                 log.warning(msg)
                 warnings.warn(msg, stacklevel=2)
     return df
 
 
+def read_departments(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    departments: Sequence[str] | None = None,
+    vintages: Sequence[str] | None = None,
+) -> DataFrame:
+    """Current rows of the requested departments and vintages of a stored table."""
+    return requested(read_slices(spark, path, schema), path, departments, vintages)
+
+
 def save_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """Replace a catalog table wholly with ``df``, stored at ``location``."""
     df.write.mode("overwrite").option("path", location).saveAsTable(name)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logis.operators import income, prices, quality, ranking, sales
+from logis.operators import quantiles
 from logis.operators.quantiles import exact_quantiles
 from tests.rows import indicator_rows, price_rows, register_rows
 
@@ -38,6 +39,27 @@ def test_even_median_and_first_named_commune(spark):
     assert row["commune"] == "B"
 
 
+def test_exact_quantiles_cut_crowded_bins(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "LIST", 40)
+    rng = np.random.default_rng(4)
+    groups = {
+        None: np.round(rng.normal(3000, 1, 6000), 3),
+        "signs": rng.normal(0, 1e-3, 501),
+        "ties": np.repeat([7.0, 8.0, 8.5], [300, 299, 1]),
+        "far": 10.0 ** rng.uniform(-300, 300, 400) * rng.choice([-1, 1], 400),
+        "one": np.array([5.0]),
+    }
+    rows = [(k, float(v)) for k, values in groups.items() for v in values] + [("one", None), ("none", None)]
+    probs = {"lowest": 0.0, "q1": 0.25, "m": 0.5, "q9": 0.9, "highest": 1.0}
+    found = quantiles.exact_quantiles(spark.createDataFrame(rows, "k string, v double").repartition(5), ["k"], "v", probs)
+    found = {r["k"]: r for r in found.collect()}
+    assert found.keys() == groups.keys()
+    for k, values in groups.items():
+        assert found[k]["n"] == len(values)
+        for name, p in probs.items():
+            assert found[k][name] == pytest.approx(np.quantile(values, p), rel=1e-12)
+
+
 def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
     rng = random.Random(5)
     data = [("hot", float(rng.randint(1, 500))) for _ in range(3000)]

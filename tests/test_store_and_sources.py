@@ -13,6 +13,7 @@ from logis.plans import yearly
 from logis.schemas import CLEAN_SALES, COMMUNE_PRICES, PURCHASING_POWER, REGISTER
 from logis.sources.indicators import read_indicators_csv
 from logis.sources.register import RAW_HEADERS, read_register_csv, to_engine_columns
+from logis.sources import store
 from logis.sources.store import read_departments, read_slices, slices_of, write_slices
 from logis.streaming.register_stream import (
     StreamLayout,
@@ -49,6 +50,50 @@ def test_write_slices_replaces_only_processed_slices(spark, scratch):
     assert dict(read_back.dtypes)["departement"] == "string"
 
 
+def test_a_write_stopped_before_its_end_changes_nothing(spark, scratch, monkeypatch):
+    root = f"{scratch}/prices"
+    old = price_rows(
+        spark,
+        ("2025", "91", "91228", "Maison", "A", 30, 1.0, 1.0),
+        ("2025", "92", "92050", "Maison", "B", 30, 1.0, 1.0),
+    )
+    write_slices(old, root, COMMUNE_PRICES, slices_of(old))
+    before = read_slices(spark, root, COMMUNE_PRICES)
+    new = price_rows(spark, ("2025", "91", "91228", "Maison", "A", 40, 2.0, 2.0))
+    processed = [("2025", "91"), ("2025", "92")]
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "_publish_version", stop)
+        with pytest.raises(KeyboardInterrupt):
+            write_slices(new, root, COMMUNE_PRICES, processed)
+    assert _prices(spark, root) == sorted(map(tuple, old.collect()))
+    write_slices(new, root, COMMUNE_PRICES, processed)
+    assert _prices(spark, root) == [("2025", "91", "91228", "Maison", "A", 40, 2.0, 2.0)]
+    # A reader that started earlier keeps the table it saw.
+    assert before.count() == 2
+
+
+def test_ingest_reads_the_register_once_and_keeps_only_its_tables(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    register = register_rows(spark, {}, {"no_disposition": "000002"}, {"nature_mutation": "Echange"})
+    layout = yearly.Layout(f"{scratch}/store")
+    register = to_engine_columns(register).mapInArrow(counted, REGISTER)
+    result = yearly.ingest_register(register, layout, departments=["91"], keep_rejects=True)
+    assert result.prices.first()["nb_ventes"] == 2
+    assert read.value == 3
+    work = f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/logis"
+    assert not [name for name in os.listdir(work) if name.startswith("parsed-register")]
+
+
 def test_reading_requested_departments_warns_for_absent_ones(spark, scratch):
     root = f"{scratch}/p"
     df = price_rows(spark, ("2025", "01", "01053", "Maison", "C", 30, 1.0, 1.0))
