@@ -109,3 +109,9 @@ def price_per_m2(price: str | Column, surface: str | Column) -> Column:
 def affordable_surface(income: str | Column, median_price: str | Column) -> Column:
     """Floor area that one year of median income buys at the median price per m2."""
     return F.try_divide(_col(income), _col(median_price))
+
+
+def parse_date(c: str | Column) -> Column:
+    """A real date written ``dd/MM/yyyy``; anything else gives null."""
+    c = _col(c)
+    return F.when(c.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_timestamp(c, F.lit("dd/MM/yyyy")).cast("date"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from logis.config import DEFAULT_SETTINGS as S
 from logis.functions import expressions as X
-from logis.operators import estimates, income, markets, prices, quality, ranking, reports, sales
+from logis.operators import estimates, households, income, markets, prices, quality, ranking, reports, sales
+from logis.operators import resales as resold
 from logis.plans import yearly
 from logis.schemas import CLEAN_SALES, COMMUNE_PRICES, REJECTS, column_names
 from logis.sources.indicators import read_indicators
@@ -543,3 +544,26 @@ def atypical_local_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_register_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of every raw register column per vintage, to catch format drift."""
     return reports.profile_register_vintages(spark.read.parquet(f"{data_dir}/deed_lines.parquet"))
+
+
+# Households and dwellings ------------------------------------------------------------------
+
+def resales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale of a dwelling that was sold before, beside that earlier sale."""
+    return resold.resales(_clean(spark, data_dir), register(spark, data_dir))
+
+
+def affordability_every_commune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Floor area that income buys in every listed commune, from a wider set of sales where its own are few."""
+    latest = register(spark, data_dir).agg(F.max("annee")).first()[0] or ""
+    return households.affordability_every_commune(_clean(spark, data_dir), _income(spark, data_dir), latest)
+
+
+def loan_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the homes sold in each commune that its median household could finance with a loan."""
+    return households.loan_affordability(_clean(spark, data_dir), _income(spark, data_dir))
+
+
+def suggest_income_communes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed communes with the closest names, for communes whose sales find no income."""
+    return households.suggest_income_communes(_clean(spark, data_dir), _income(spark, data_dir))

@@ -398,6 +398,10 @@ def by_query() -> dict[str, str]:
         "stream_cleaning_funnel": CLEANING_FUNNEL,
         "price_trend_by_commune": PRICE_TREND_BY_COMMUNE,
         "affordability_by_department": AFFORDABILITY_BY_DEPARTMENT,
+        "resales": RESALES,
+        "affordability_every_commune": AFFORDABILITY_EVERY_COMMUNE,
+        "loan_affordability": LOAN_AFFORDABILITY,
+        "suggest_income_communes": SUGGEST_INCOME_COMMUNES,
         "atypical_local_sales": ATYPICAL_LOCAL_SALES,
         "profile_register_vintages": PROFILE_REGISTER_VINTAGES,
     }
@@ -460,3 +464,89 @@ SELECT annee, colonne, sum(n)::BIGINT AS nb_lignes,
     CASE WHEN annee > (SELECT min(annee) FROM counts)
         THEN count(*) FILTER (valeur IS NOT NULL AND annee = depuis) END AS nb_nouvelles
 FROM seen GROUP BY annee, colonne"""
+_DEPARTMENT = "left({0}, CASE WHEN starts_with({0}, '97') THEN 3 ELSE 2 END)"
+RESALES = f"""WITH {CLEANING_CTES},
+dwelling AS (
+    SELECT c.line_no, c.code_commune, c.type_local, c.valeur_fonciere AS prix, d.no_voie, d.voie,
+        try_strptime(c.date_mutation, '%d/%m/%Y')::DATE AS jour,
+        CASE WHEN c.type_local = 'Appartement' THEN c.surface_reelle_bati END AS surface,
+        CASE WHEN c.type_local = 'Appartement' THEN c.nombre_pieces_principales END AS pieces
+    FROM clean c JOIN deed_lines d USING (line_no)
+    WHERE c.code_commune IS NOT NULL AND d.no_voie IS NOT NULL AND d.voie IS NOT NULL
+        AND regexp_full_match(c.date_mutation, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+),
+earlier AS (
+    SELECT a.*, b.line_no AS line_no_avant, b.jour AS jour_avant, b.prix AS prix_avant,
+        row_number() OVER (PARTITION BY a.line_no ORDER BY b.jour DESC, b.line_no DESC) AS rang
+    FROM dwelling a JOIN dwelling b ON a.code_commune = b.code_commune AND a.type_local = b.type_local
+        AND a.no_voie = b.no_voie AND a.voie = b.voie AND b.jour < a.jour
+        AND a.surface IS NOT DISTINCT FROM b.surface AND a.pieces IS NOT DISTINCT FROM b.pieces
+)
+SELECT line_no, line_no_avant, code_commune, type_local, (jour - jour_avant)::BIGINT AS jours,
+    prix_avant, prix AS prix_apres, prix / prix_avant - 1 AS evolution
+FROM earlier WHERE rang = 1"""
+AFFORDABILITY_EVERY_COMMUNE = f"""WITH {CLEANING_CTES},
+{INCOME_CTE},
+latest AS (SELECT max(millesime) AS annee FROM deed_lines),
+owned AS (
+    SELECT type_local, prix_m2, annee = (SELECT annee FROM latest) AS recente,
+        CASE WHEN code_commune IN (SELECT code_commune_insee FROM inc) THEN code_commune
+            WHEN starts_with(code_commune, '751') THEN '75056'
+            WHEN starts_with(code_commune, '6938') THEN '69123'
+            WHEN starts_with(code_commune, '132') THEN '13055' ELSE code_commune END AS code
+    FROM clean WHERE code_commune IS NOT NULL
+),
+sets AS (
+    SELECT 1 AS rang, 'commune_annee' AS niveau, code AS lieu, type_local, count(*) AS n, median(prix_m2) AS m
+    FROM owned WHERE recente GROUP BY ALL
+    UNION ALL SELECT 2, 'commune', code, type_local, count(*), median(prix_m2) FROM owned GROUP BY ALL
+    UNION ALL SELECT 3, 'departement_annee', {_DEPARTMENT.format('code')}, type_local, count(*), median(prix_m2)
+    FROM owned WHERE recente GROUP BY ALL
+    UNION ALL SELECT 4, 'departement', {_DEPARTMENT.format('code')}, type_local, count(*), median(prix_m2)
+    FROM owned GROUP BY ALL
+),
+ranked AS (
+    SELECT i.*, t.type_local, s.niveau, s.n, s.m,
+        row_number() OVER (PARTITION BY i.code_commune_insee, t.type_local ORDER BY s.rang NULLS LAST) AS place
+    FROM inc i CROSS JOIN (VALUES ('Appartement'), ('Maison')) t(type_local)
+    LEFT JOIN sets s ON s.type_local = t.type_local AND s.n >= 20
+        AND s.lieu = CASE WHEN s.rang <= 2 THEN i.code_commune_insee ELSE {_DEPARTMENT.format('i.code_commune_insee')} END
+)
+SELECT code_commune_insee, type_local, nom_commune_insee, niveau, n AS nb_ventes, m AS prix_m2_median, revenu_median,
+    revenu_median / m AS surface_achetable_m2
+FROM ranked WHERE place = 1"""
+LOAN_AFFORDABILITY = f"""WITH {CLEANING_CTES},
+{INCOME_CTE},
+{_power_cte('fresh')},
+loans AS (
+    SELECT *, 0.35 * revenu_median / 12 * (1 - pow(1 + 0.035::DOUBLE / 12, -300)) / (0.035::DOUBLE / 12) AS emprunt FROM pp
+)
+SELECT l.annee, l.departement, l.code_commune, l.type_local,
+    CASE WHEN l.revenu_median IS NOT NULL THEN count(*) END AS nb_ventes, l.revenu_median, l.emprunt,
+    CASE WHEN l.revenu_median IS NOT NULL THEN count(*) FILTER (c.valeur_fonciere * 1.08::DOUBLE <= l.emprunt) END AS nb_financables,
+    CASE WHEN l.revenu_median IS NOT NULL
+        THEN count(*) FILTER (c.valeur_fonciere * 1.08::DOUBLE <= l.emprunt) / count(*) END AS part_financable,
+    median(CASE WHEN l.emprunt IS NOT NULL THEN greatest(c.valeur_fonciere * 1.08::DOUBLE - l.emprunt, 0) END) AS apport_median
+FROM loans l JOIN clean c USING (annee, departement, code_commune, type_local)
+GROUP BY l.annee, l.departement, l.code_commune, l.type_local, l.revenu_median, l.emprunt"""
+_PLAIN_NAME = "trim(regexp_replace(replace(upper(strip_accents({0})), 'Œ', 'OE'), '[^A-Z0-9]+', ' ', 'g'))"
+SUGGEST_INCOME_COMMUNES = f"""WITH {CLEANING_CTES},
+{INCOME_CTE},
+lost AS (
+    SELECT code_commune, arg_min(commune, line_no) FILTER (commune IS NOT NULL) AS commune FROM clean
+    WHERE departement IS NOT NULL AND code_commune IS NOT NULL
+        AND code_commune NOT IN (SELECT code_commune_insee FROM inc)
+        AND CASE WHEN starts_with(code_commune, '751') THEN '75056' WHEN starts_with(code_commune, '6938') THEN '69123'
+            WHEN starts_with(code_commune, '132') THEN '13055' ELSE code_commune END
+            NOT IN (SELECT code_commune_insee FROM inc)
+    GROUP BY code_commune
+),
+compared AS (
+    SELECT l.*, i.code_commune_insee, i.nom_commune_insee,
+        levenshtein({_PLAIN_NAME.format('l.commune')}, {_PLAIN_NAME.format('i.nom_commune_insee')}) AS distance
+    FROM lost l LEFT JOIN inc i ON {_DEPARTMENT.format('i.code_commune_insee')} = {_DEPARTMENT.format('l.code_commune')}
+)
+SELECT code_commune, commune, CASE WHEN distance IS NOT NULL THEN code_commune_insee END AS code_propose,
+    CASE WHEN distance IS NOT NULL THEN nom_commune_insee END AS nom_propose, distance
+FROM compared
+QUALIFY row_number() OVER (PARTITION BY code_commune ORDER BY distance NULLS LAST, code_commune_insee) = 1"""
