@@ -23,7 +23,7 @@ from logis.sources.store import work_root
 
 def _with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """Documents whose id is (or, with ``left_anti``, is not) among ``ids``; null equals null."""
-    return docs.join(ids.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), how)
+    return docs.alias("_d").join(ids.alias("_i"), F.col("_d.doc_id").eqNullSafe(F.col("_i.doc_id")), how)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
