@@ -6,13 +6,10 @@ hold, so each file's columns are bound by its own header line.
 
 from __future__ import annotations
 
-from collections import defaultdict
+import csv
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logis.sources.store import materialize
@@ -23,20 +20,23 @@ MISSING_TOKENS = (
     "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None",
     "n/a", "nan", "null",
 )
-# Header lines fetched at the same time; each is a job that reads one line.
-_HEADER_READERS = 8
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """Files under ``path`` that share a header line; a missing path is an error."""
-    files = [unquote(f) for f in sorted(spark.read.text(path).inputFiles())]
-    with ThreadPoolExecutor(max_workers=_HEADER_READERS) as pool:
-        headers = list(pool.map(lambda f: spark.read.text(f).first(), files))
-    groups = defaultdict(list)
-    for file, header in zip(files, headers):
-        if header is not None:
-            groups[header[0]].append(file)
-    return list(groups.values())
+def _values(line: Column, header: str, sep: str, headers: Mapping[str, str], missing_tokens: Sequence[str]) -> Column:
+    """The wanted values of a line that is laid out as ``header`` says, as a struct."""
+    names = next(csv.reader([header.removeprefix("﻿")], delimiter=sep))
+    absent = [h for h in headers if h not in names]
+    if absent:
+        raise ValueError(f"a file lacks headers {absent}")
+    fields = ", ".join(f"c{i} string" for i in range(len(names)))
+    parsed = F.from_csv(line, fields, {"sep": sep, "quote": '"', "escape": '"'})
+
+    def wanted(fields: Column) -> Column:
+        values = {name: fields[f"c{names.index(h)}"] for h, name in headers.items()}
+        return F.struct(*(F.when(~v.isin(list(missing_tokens)), v).alias(name) for name, v in values.items()))
+
+    # The line is parsed once, whatever the number of wanted values.
+    return F.get(F.transform(F.array(parsed), wanted), F.lit(0))
 
 
 def read_delimited(
@@ -52,27 +52,24 @@ def read_delimited(
     of them is an error. A doubled quote inside a quoted field is one quote,
     and a backslash is an ordinary character. ``line_no`` ascends in order of
     file path and line. Later steps join lines by it, so the lines are numbered
-    once and stored.
+    once and stored. The files are read in one pass, however many there are;
+    only the different header lines reach the driver.
     """
-    parts = []
-    for files in _files_by_header(spark, path):
-        raw = (
-            spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"').csv(files)
-        )
-        absent = [h for h in headers if h not in raw.columns]
-        if absent:
-            raise ValueError(f"{files[0]} lacks headers {absent}")
-        value = lambda h: F.when(~F.col(f"`{h}`").isin(list(missing_tokens)), F.col(f"`{h}`"))
-        parts.append(
-            raw.select(
-                *(value(h).alias(name) for h, name in headers.items()),
-                F.col("_metadata.file_path").alias("_file"),
-                F.col("_metadata.file_block_start").alias("_block"),
-                F.monotonically_increasing_id().alias("_row"),
-            )
-        )
-    if not parts:
-        raise ValueError(f"no header line in {path}")
+    raw = spark.read.text(path).where(F.trim("value") != "").select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
     # Splits are not read in file order; a range-partitioned sort restores it without a single-task numbering.
-    ordered = reduce(DataFrame.unionByName, parts).orderBy("_file", "_block", "_row")
-    return materialize(ordered.select(F.monotonically_increasing_id().alias("line_no"), *headers.values()))
+    ordered = raw.orderBy("file", "block", "row")
+    lines = materialize(ordered.select(F.monotonically_increasing_id().alias("line_no"), "file", "value"))
+    first = lines.groupBy("file").agg(F.min(F.struct("line_no", "value")).alias("first"))
+    layouts = sorted(r[0] for r in first.select("first.value").distinct().collect())
+    if not layouts:
+        raise ValueError(f"no header line in {path}")
+    values = F.lit(None)
+    for header in layouts:
+        values = F.when(F.col("first.value") == header, _values(F.col("value"), header, sep, headers, missing_tokens)).otherwise(values)
+    rows = lines.join(first, "file").where(F.col("line_no") > F.col("first.line_no"))
+    return rows.select("line_no", values.alias("values")).select("line_no", "values.*")

@@ -345,3 +345,17 @@ def test_failing_gate_stores_its_report_and_keeps_the_previous_mart(spark, scrat
     report = spark.read.parquet(layout.data_checks).collect()
     assert len(report) == 13 and sum(r["violations"] for r in report) == 1
     assert spark.table(layout.table(yearly.MART_TABLE)).count() == 1
+
+
+def test_jobs_do_not_grow_with_the_number_of_text_files(spark, scratch):
+    jobs = {}
+    for n in (2, 12):
+        os.makedirs(f"{scratch}/{n}")
+        for number in range(n):
+            with open(f"{scratch}/{n}/part_{number}.txt", "w", encoding="utf-8") as file:
+                file.write("|".join(RAW_HEADERS) + "\n" + "|".join("x" for _ in RAW_HEADERS) + "\n")
+        spark.sparkContext.setJobGroup(f"read-{n}", "")
+        assert read_register_csv(spark, f"{scratch}/{n}", "2025").count() == n
+        jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"read-{n}"))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[2] == jobs[12] > 0
