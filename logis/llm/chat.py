@@ -1,9 +1,10 @@
 """Conversations for training, taken from trees of replies.
 
 Messages name the message they answer. Each self-join doubles the distance
-over which ancestors are known, so a thread of a thousand turns takes ten
-rounds. The paths from root to leaf are ranked by
-their mean score, and the best ones are written out with a template:
+over which ancestors and the scores on the way to them are known, so a thread
+of a thousand turns takes ten rounds. Paths from root to leaf are ranked by
+their mean score, and only the best ones are then listed message by message
+and written out with a template:
 
     <|turn|>role
     text<|end|>
@@ -62,64 +63,93 @@ def parse_turns(text: str) -> list[tuple[str, str]]:
     return [(line(role), restore(body)) for role, body in _TURN.findall(text)]
 
 
+def _nodes(messages: DataFrame) -> DataFrame:
+    """One row per message of a tree, without its text."""
+    nodes = messages.where("tree_id is not null and message_id is not null").dropDuplicates(["tree_id", "message_id"])
+    return materialize(nodes.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")))
+
+
 def _ancestors(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Tables of each message's 1st, 2nd, 4th, 8th ... ancestor, and the messages that never reach a root.
 
     Each table comes from joining the one before with itself, and holds only
-    messages that have such an ancestor.
+    messages that have such an ancestor. ``passed`` sums the scores from the
+    message up to the ancestor, without the latter's.
     """
     known = nodes.select("tree_id", F.col("message_id").alias("up"))
-    up = nodes.select("tree_id", F.col("message_id").alias("node"), F.col("parent_id").alias("up"))
+    up = nodes.select("tree_id", F.col("message_id").alias("node"), F.col("parent_id").alias("up"), F.col("score").alias("passed"))
     up, total, tables = materialize(up.join(known, ["tree_id", "up"], "left_semi")), nodes.count(), []
     while 1 << len(tables) <= total and not up.isEmpty():
         tables.append(up)
-        upper = up.select("tree_id", F.col("node").alias("up"), F.col("up").alias("next"))
-        up = materialize(up.join(upper, ["tree_id", "up"]).select("tree_id", "node", F.col("next").alias("up")))
+        upper = up.select("tree_id", F.col("node").alias("up"), F.col("up").alias("next"), F.col("passed").alias("above"))
+        passed = (F.col("passed") + F.col("above")).alias("passed")
+        up = materialize(up.join(upper, ["tree_id", "up"]).select("tree_id", "node", F.col("next").alias("up"), passed))
     return tables, up.select("tree_id", F.col("node").alias("leaf"))
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """Every path from a root to a leaf, a row per message on it: ``tree_id``, ``leaf``, ``message_id``, ``back``.
-
-    ``back`` counts the steps from the leaf. ``messages`` has ``tree_id``,
-    ``message_id`` and ``parent_id``. A message without a parent in its tree is
-    a root. Messages in a circle, or below one, lead to no root and are left
-    out; of rows that repeat a message id, one counts.
-    """
-    nodes = messages.select("tree_id", "message_id", "parent_id").where("tree_id is not null and message_id is not null")
-    nodes = materialize(nodes.dropDuplicates(["tree_id", "message_id"]))
-    tables, endless = _ancestors(nodes)
-    leaf = F.col("message_id").alias("leaf")
+def _leaves(nodes: DataFrame, tables: list[DataFrame], endless: DataFrame) -> DataFrame:
+    """Every leaf below a root, with the mean score of its path: ``tree_id``, ``leaf``, ``score``."""
+    leaf, node = F.col("message_id").alias("leaf"), F.col("message_id").alias("node")
     parents = nodes.select("tree_id", F.col("parent_id").alias("leaf"))
-    paths = nodes.select("tree_id", leaf, "message_id", F.lit(0).cast("long").alias("back"))
+    paths = nodes.select("tree_id", leaf, node, F.lit(0.0).alias("total"), F.lit(1).cast("long").alias("turns"))
     paths = paths.join(parents, ["tree_id", "leaf"], "left_anti").join(endless, ["tree_id", "leaf"], "left_anti")
+    for step in reversed(range(len(tables))):
+        paths = paths.join(tables[step], ["tree_id", "node"], "left").select(
+            "tree_id",
+            "leaf",
+            F.coalesce("up", "node").alias("node"),
+            (F.col("total") + F.coalesce("passed", F.lit(0.0))).alias("total"),
+            (F.col("turns") + F.when(F.col("up").isNull(), 0).otherwise(1 << step)).alias("turns"),
+        )
+    roots = nodes.select("tree_id", node, "score")
+    return paths.join(roots, ["tree_id", "node"]).select(
+        "tree_id", "leaf", ((F.col("total") + F.col("score")) / F.col("turns")).alias("score")
+    )
+
+
+def _expand(leaves: DataFrame, tables: list[DataFrame]) -> DataFrame:
+    """The leaves' paths, a row per message: the columns of ``leaves``, ``message_id`` and ``back``."""
+    paths = leaves.select("*", F.col("leaf").alias("message_id"), F.lit(0).cast("long").alias("back"))
     # Every distance is one sum of powers of two, so each message on a path appears once.
     for step in reversed(range(len(tables))):
         up = tables[step].select("tree_id", F.col("node").alias("message_id"), "up")
         here = F.struct("message_id", "back")
         above = F.struct(F.col("up").alias("message_id"), (F.col("back") + (1 << step)).alias("back"))
         both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, above))
-        paths = paths.join(up, ["tree_id", "message_id"], "left").select("tree_id", "leaf", F.inline(both))
+        paths = paths.join(up, ["tree_id", "message_id"], "left").select(*leaves.columns, F.inline(both))
     return paths
 
 
+def best_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
+    """The best paths from a root to a leaf, all without ``branches``, a row per message on them.
+
+    Returns ``tree_id``, ``leaf``, ``score``, ``message_id`` and ``back``, the
+    steps from the leaf. ``messages`` has ``tree_id``, ``message_id``,
+    ``parent_id`` and ``score``. A path ranks within its tree by the mean score
+    of its messages (null as 0), then by leaf id. A message without a parent in
+    its tree is a root. Messages in a circle, or below one, lead to no root and
+    are left out, and so are messages without a tree or an id; of rows that
+    repeat a message id, one counts.
+    """
+    nodes = _nodes(messages)
+    tables, endless = _ancestors(nodes)
+    leaves = _leaves(nodes, tables, endless)
+    if branches is not None:
+        best = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf")
+        leaves = leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches).drop("rank")
+    return _expand(materialize(leaves), tables)
+
+
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The ``branches`` best paths of every reply tree, each formatted as one conversation.
 
-    ``messages`` has the columns that :func:`reply_paths` needs, and ``role``,
-    ``text`` and ``score``; null texts count as empty, null scores as 0. A path
-    ranks by the mean score of its messages, then by leaf id. Returns
-    ``tree_id``, ``leaf``, ``score``, ``text`` and ``loss_spans``, the places
-    (in code points) of all assistant texts.
+    ``messages`` has the columns that :func:`best_paths` needs, and ``role``
+    and ``text``; null texts count as empty. Returns ``tree_id``, ``leaf``,
+    ``score``, ``text`` and ``loss_spans``, the places (in code points) of all
+    assistant texts.
     """
     key = ["tree_id", "message_id"]
-    messages = messages.dropDuplicates(key)
-    paths = materialize(reply_paths(messages))
-    scores = messages.select(*key, F.coalesce("score", F.lit(0.0)).alias("score"))
-    scored = paths.join(scores, key).groupBy("tree_id", "leaf").agg(F.avg("score").alias("score"))
-    best = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf")
-    chosen = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches).drop("rank")
-    turns = paths.join(chosen, ["tree_id", "leaf"]).join(messages.select(*key, "role", "text"), key)
+    turns = best_paths(messages, branches).join(messages.dropDuplicates(key).select(*key, "role", "text"), key)
     turn = F.struct((-F.col("back")).alias("at"), "role", "text")
     paths = turns.groupBy("tree_id", "leaf", "score").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     names = ["tree_id", "leaf", "score"]

@@ -4,7 +4,9 @@ Two generative models count hashed tokens and token pairs: one over a sample
 of documents labelled good (the target), one over all documents (the raw
 text). A document's importance is the logarithm of the ratio of both
 likelihoods. Adding Gumbel noise and keeping the ``k`` largest sums draws
-``k`` documents without replacement in proportion to their importance.
+``k`` documents without replacement in proportion to their importance. A
+temperature above 1 evens the weights out, so that chance decides about more
+documents.
 
 A few words make a document toxic, however good the rest of it is, so a sum
 over all words hides them. Toxicity has a model of its own, which counts
@@ -97,11 +99,18 @@ def fit_toxicity(docs: DataFrame, text_col: str, is_toxic: str) -> np.ndarray:
     return ratio[:-1]
 
 
-def importance(docs: DataFrame, ratio: np.ndarray, toxic_ratio: np.ndarray, id_col: str, text_col: str) -> DataFrame:
-    """Columns ``doc_id``, ``log_ratio``, ``toxicity`` and ``score``.
+def gumbel_score(log_ratio: F.Column, temperature: float, *key: F.Column) -> F.Column:
+    """``log_ratio / temperature`` with Gumbel noise that is always the same for the same key.
 
-    The score is the sum of ``log_ratio`` and Gumbel noise drawn from the id.
+    The row with the largest of several scores is each of them with a
+    probability in proportion to ``exp(log_ratio / temperature)``.
     """
+    uniform = (F.shiftrightunsigned(F.xxhash64(*key), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
+    return log_ratio / temperature - F.log(-F.log(uniform))
+
+
+def importance(docs: DataFrame, ratio: np.ndarray, toxic_ratio: np.ndarray, id_col: str, text_col: str) -> DataFrame:
+    """Columns ``doc_id``, ``log_ratio`` and ``toxicity``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _BATCH_BYTES):
@@ -115,9 +124,7 @@ def importance(docs: DataFrame, ratio: np.ndarray, toxic_ratio: np.ndarray, id_c
 
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    scored = texts.mapInArrow(run, f"doc_id {id_type}, log_ratio double, toxicity double")
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id"), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
-    return scored.withColumn("score", F.col("log_ratio") - F.log(-F.log(uniform)))
+    return texts.mapInArrow(run, f"doc_id {id_type}, log_ratio double, toxicity double")
 
 
 def gumbel_top_k(scored: DataFrame, k: int) -> DataFrame:
@@ -162,20 +169,28 @@ def best_cut(scores: list[float], good: list[bool]) -> float:
 
 
 def select_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int | None = None
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    k: int | None = None,
+    temperature: float = 1.0,
+    seed: int = 0,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Each document's importance and toxicity, and whether the draw keeps it.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; good and not toxic
-    documents are the target. At most ``SAMPLE_ROWS`` labelled rows are used,
-    chosen by a hash of the id. Documents above the cut that best separates
+    documents are the target. At most ``sample_rows`` labelled rows are used,
+    chosen by a hash of the id. ``seed`` changes the draw; rows that repeat an
+    id have the same luck. Documents above the cut that best separates
     held-out toxic from other documents are never kept. Without ``k``, it is
     the number of remaining documents whose score reaches the cut that best
     separates held-out good from bad ones. Where labels of both kinds are
     missing, that cut removes nothing. Returns ``doc_id``, ``log_ratio``,
     ``toxicity``, ``score`` and ``kept``; null texts count as empty.
     """
-    sample = F.broadcast(  # SAMPLE_ROWS small rows at most
+    sample = F.broadcast(  # sample_rows small rows at most
         labels.where("doc_id is not null and (quality is not null or toxic is not null)")
         .select(
             F.col("doc_id").alias("_id"),
@@ -185,16 +200,17 @@ def select_quality(
         )
         .dropDuplicates(["_id"])
         .orderBy(F.xxhash64(F.lit(1), "_id"), "_id")
-        .limit(SAMPLE_ROWS)
+        .limit(sample_rows)
     )
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     is_labelled = F.col("doc_id") == F.col("_id")
     target = F.expr("_fit and _good and not coalesce(_toxic, false)")
     ratio = fit_ratio(texts.join(sample, is_labelled, "left").withColumn("_target", target), "text", "_target")
     toxic_ratio = fit_toxicity(texts.join(sample.where("_fit and _toxic is not null"), is_labelled), "text", "_toxic")
-    scored = materialize(importance(texts, ratio, toxic_ratio, "doc_id", "text"))
-    held_out = scored.join(sample.where("not _fit"), is_labelled)
-    rows = held_out.select("score", "toxicity", "_good", "_toxic").collect()  # SAMPLE_ROWS at most for unique ids
+    scored = importance(texts, ratio, toxic_ratio, "doc_id", "text")
+    scored = materialize(scored.withColumn("score", gumbel_score(F.col("log_ratio"), temperature, F.lit(seed), F.col("doc_id"))))
+    held_out = scored.join(sample.where("not _fit"), is_labelled).dropDuplicates(["_id"])
+    rows = held_out.select("score", "toxicity", "_good", "_toxic").collect()  # sample_rows at most
     judged = [(-r.toxicity, not r._toxic) for r in rows if r._toxic is not None]
     is_clean = F.col("toxicity") <= -best_cut(*zip(*judged)) if judged else F.lit(True)
     clean = scored.where(is_clean)

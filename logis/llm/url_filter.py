@@ -120,9 +120,11 @@ def judge_urls(
     written like allowed ones. A null address counts as empty text.
     """
     host, path = host_and_path(F.col(url_col))
-    parts = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
+    # The models read the whole address but for its scheme, with the host in lower case.
+    rest = F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"(?s)^.*?://[^/?#]*", "")
+    parts = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"), F.concat(host, rest).alias("text"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    judged = parts.select("*", rule.alias("rule"), verdict.alias("verdict"), F.concat("host", "path").alias("text"))
+    judged = parts.select("*", rule.alias("rule"), verdict.alias("verdict"))
     texts = judged.select("text", "verdict").groupBy("text").agg(F.max("verdict").alias("verdict"))
     texts = texts.withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0)
     fits = lambda c: F.coalesce((F.col("verdict") == c) & ~F.col("held_out"), F.lit(False)).cast("long").alias(c)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from logis.llm.chat import format_conversations, format_turns, parse_turns, reply_paths, restore, threads
+from logis.llm.chat import best_paths, format_conversations, format_turns, parse_turns, restore, threads
 
 SCHEMA = "tree_id long, message_id long, parent_id long, score double, role string, text string"
 
@@ -28,7 +28,7 @@ def test_paths_and_ranking(spark):
     rows = [(t, m, p, scores.get(m, 1.0), "user" if m % 2 else "assistant", f"m{m}") for t, m, p in tree]
     messages = spark.createDataFrame([*rows, rows[0], (None, 1, None, 1.0, "user", "x")], SCHEMA)
     paths = {}
-    for r in reply_paths(messages).orderBy("tree_id", "leaf", "back", ascending=False).collect():
+    for r in best_paths(messages).orderBy("tree_id", "leaf", "back", ascending=False).collect():
         paths.setdefault((r.tree_id, r.leaf), []).append(r.message_id)
     assert paths == {(1, 12): [10, 12], (1, 13): [10, 11, 13], (1, 14): [14], (3, 30): [30], (4, 99): list(range(100))}
     best = {(r.tree_id, r.leaf): [t for _, t in parse_turns(r.text)] for r in format_conversations(messages, 2).collect()}
@@ -42,3 +42,21 @@ def test_plain_conversations(spark):
     got = {r.tree_id: parse_turns(r.text) for r in format_conversations(threads(df)).collect()}
     assert got == {1: [("user", "hi"), ("assistant", ""), ("assistant", "")], 2: [("", "odd")]}
     assert format_conversations(threads(df.limit(0))).count() == 0
+
+
+def test_best_paths_match_brute_force(spark):
+    rng = random.Random(9)
+    trees = {t: {m: (rng.choice([None, *range(max(0, m - spread), m)]), rng.randrange(8) / 8) for m in range(60)} for t, spread in enumerate([1, 2, 5, 60])}
+    trees[9] = {m: (m - 1 - m % 2 if m > 1 else None, 1.0) for m in range(200)}  # a long stem with a leaf at each turn
+    rows = [(t, m, p, s, "user", "x") for t, tree in trees.items() for m, (p, s) in tree.items()]
+    expected = set()
+    for t, tree in trees.items():
+        paths = []
+        for leaf in set(tree) - {p for p, _ in tree.values()}:
+            path = [leaf]
+            while tree[path[-1]][0] is not None:
+                path.append(tree[path[-1]][0])
+            paths.append((-sum(tree[m][1] for m in path) / len(path), leaf, path))
+        expected |= {(t, leaf, m, back) for _, leaf, path in sorted(paths)[:3] for back, m in enumerate(path)}
+    got = best_paths(spark.createDataFrame(rows, SCHEMA), 3).select("tree_id", "leaf", "message_id", "back").collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected

@@ -7,8 +7,10 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
-from logis.llm.resampling import best_cut, gumbel_top_k, select_quality
+from logis.llm.resampling import best_cut, gumbel_score, gumbel_top_k, select_quality
 from logis.llm.tokens import tokens
 
 
@@ -86,3 +88,21 @@ def test_only_empty_texts(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (None, " ")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1, None), (2, 0, 0), (2, 0, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
     assert select_quality(df, labels).count() == 3
+
+
+@pytest.mark.parametrize("temperature", [1.0, 3.0])
+def test_documents_are_drawn_as_often_as_their_weights_say(spark, temperature):
+    ratios, draws = [0.0, 1.0, 2.0, -1.0, 2.5], 20_000
+    df = spark.range(draws).select(F.col("id").alias("seed"), F.posexplode(F.lit(ratios)).alias("doc_id", "log_ratio"))
+    df = df.withColumn("score", gumbel_score(F.col("log_ratio"), temperature, F.col("seed"), F.col("doc_id")))
+    drawn = dict(df.groupBy("seed").agg(F.max_by("doc_id", "score").alias("first")).groupBy("first").count().collect())
+    weights = np.exp(np.array(ratios) / temperature)
+    for doc_id, share in enumerate(weights / weights.sum()):
+        assert abs(drawn[doc_id] / draws - share) < 5 * np.sqrt(share / draws)
+
+
+def test_the_seed_decides_about_equal_documents(spark):
+    df = spark.createDataFrame([(i, "same words") for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    first, second = ({r.doc_id for r in select_quality(df, labels, k=100, seed=s).where("kept").collect()} for s in (1, 2))
+    assert len(first) == len(second) == 100 and 10 < len(first & second) < 60

@@ -64,3 +64,14 @@ def test_judges_unseen_addresses(spark):
     judged = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), RULES).where("rule is null").collect()
     right = sum((r.verdict == "allow") == bool(r.page_id % 2) for r in judged)
     assert len(judged) == 300 and right >= 290
+
+
+def test_the_part_after_the_path_counts(spark):
+    rng = random.Random(5)
+    word = lambda letters: "".join(rng.choices(letters, k=8))
+    rows = []
+    for i in range(900):
+        host = "x.other" if i % 3 == 0 else "x.good" if i % 2 else "x.bad"
+        rows.append((i, f"http://{host}/?q={word('abcde' if i % 2 else 'vwxyz')}"))
+    judged = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), RULES).where("rule is null").collect()
+    assert len(judged) == 300 and sum((r.verdict == "allow") == bool(r.page_id % 2) for r in judged) >= 290
