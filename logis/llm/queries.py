@@ -58,7 +58,8 @@ def piece_encoded_documents(spark: SparkSession, data_dir: str, model_file: str
 def token_store_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each document's token ids lie in the binary store, and a checksum of the ids read back from there.
 
-    Positions and sizes come from the store's index by document id.
+    ``indexed`` tells whether the store's index leads to the record. It does
+    but for rows without an id and rows that repeat an earlier one's id.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = _table(spark, data_dir, "documents")
@@ -67,17 +68,23 @@ def token_store_documents(spark: SparkSession, data_dir: str, tokenizer_file: st
     def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums = pa.array([zlib.crc32(ids.as_buffer()) for ids in batch.column("ids")], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], sums], ["doc_id", "shard", "offset", "ids_crc32"])
+            sizes = pa.array([len(ids.as_buffer()) // 4 for ids in batch.column("ids")], pa.int64())
+            names = ["doc_id", "shard", "offset", "size", "ids_crc32"]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], sizes, sums], names)
 
     stored = token_store.scan(spark, store).mapInArrow(
-        checksums, "doc_id long, shard int, offset long, ids_crc32 long"
+        checksums, "doc_id long, shard int, offset long, size long, ids_crc32 long"
     )
+    located = token_store.locate(spark, store, docs).drop("block").withColumn("indexed", F.lit(True))
     return (
-        token_store.locate(spark, store, docs)
-        .join(stored, ["doc_id", "shard", "offset"])
+        stored.join(located, ["doc_id", "shard", "offset", "size"], "left")
         .join(F.broadcast(token_store.shard_starts(spark, store)), "shard")
         .select(
-            "doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), F.col("size").alias("n_tokens"), "ids_crc32"
+            "doc_id",
+            (F.col("shard_start") + F.col("offset")).alias("start"),
+            F.col("size").alias("n_tokens"),
+            "ids_crc32",
+            F.coalesce("indexed", F.lit(False)).alias("indexed"),
         )
     )
 

@@ -10,7 +10,8 @@ A store is a folder with two tables:
     A minimal perfect hash of all document ids, cut into buckets. A bucket
     holds one slot per document and nothing for empty places: a key's slot is
     found from a few bits, the slot's fingerprint tells whether the key is
-    there at all, and its entry names the shard and the offset in it.
+    there at all, and its entry names the shard, the block and the offset in
+    the shard.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logis.llm.arrays import WordTable, small_batches
+from logis.sources.store import materialize
 
 # Ids after which a block is closed; a longer document has a block of its own.
 BLOCK_IDS = 1 << 20
@@ -38,6 +40,8 @@ BLOCK_IDS = 1 << 20
 BUCKET_KEYS = 1 << 16
 # Bytes of text tokenized at a time; a longer text is a batch of its own.
 BATCH_BYTES = 1 << 20
+# Bytes of a row group of the block table: few blocks share one, so that reading one document reads little else.
+ROW_GROUP_BYTES = 1 << 22
 # Distinct words a Python worker remembers from one batch to the next.
 KNOWN_WORDS = 1 << 18
 _WORDS_AT_ONCE = 10_000
@@ -55,8 +59,10 @@ _NOT_LATIN = re.compile(r"[^\x00-\u024f\u2010-\u2027\u2030-\u205e]")
 
 _BLOCKS = "shard int, block int, ids binary, doc_ids array<long>, offsets array<long>, sizes array<long>"
 _INDEX = (
-    "bucket long, levels array<int>, bits binary, fingerprints binary, shards binary, offsets binary, sizes binary"
+    "bucket long, levels array<int>, bits binary, fingerprints binary, "
+    "shards binary, blocks binary, offsets binary, sizes binary"
 )
+_ENTRY = {"shard": "<i4", "block": "<i4", "offset": "<i8", "size": "<i8"}
 
 
 def split_words(text: str) -> list[str]:
@@ -82,7 +88,8 @@ class WordTokenizer:
     """Tokenizes texts with a byte-level byte-pair tokenizer, each distinct word once.
 
     Such tokenizers split a text by a fixed pattern first and never join across
-    its pieces, so tokenizing the pieces gives the ids of the whole text.
+    its pieces, so tokenizing the pieces gives the ids of the whole text. As in
+    the tokenizer itself, a control string inside a text gets its own id.
     """
 
     def __init__(self, definition: str):
@@ -90,7 +97,8 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # control strings inside a text are ordinary text
+        control = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.control = re.compile(f"({'|'.join(sorted(control, key=len, reverse=True)) or '(?!)'})")
         self.words = WordTable(self._tokenize, KNOWN_WORDS)
 
     def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +112,14 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and the number of ids of each text."""
-        return self.words.encode(map(split_words, texts))
+        return self.words.encode(map(self._split, texts))
+
+    def _split(self, text: str) -> list[str]:
+        between, *others = self.control.split(text)
+        words = split_words(between)
+        for control, between in zip(others[::2], others[1::2]):
+            words += [control, *split_words(between)]
+        return words
 
 
 @lru_cache(maxsize=1)
@@ -159,7 +174,9 @@ def write_blocks(
     ordered = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = ordered.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(run, _BLOCKS).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(run, _BLOCKS).write.option("parquet.block.size", ROW_GROUP_BYTES).option(
+        "parquet.block.size.row.check.min", 1
+    ).parquet(f"{path}/blocks")
     return TokenStore(path, id_bytes)
 
 
@@ -205,22 +222,17 @@ def find_slots(keys: np.ndarray, levels: list[int], bits: np.ndarray) -> np.ndar
 
 
 def _index_bucket(entries: pd.DataFrame) -> pd.DataFrame:
-    """Index row of one bucket; a document id that repeats leads to its first record."""
-    entries = entries.sort_values(["doc_id", "shard", "offset"]).drop_duplicates("doc_id")
+    """Index row of one bucket of distinct document ids."""
     keys = entries["doc_id"].to_numpy(np.int64)
     levels, bits = perfect_hash(keys)
     order = np.argsort(find_slots(keys, levels, bits))
-    column = lambda name, kind: entries[name].to_numpy()[order].astype(kind).tobytes()
     row = {
         "bucket": entries["bucket"].iloc[0],
         "levels": levels,
         "bits": np.packbits(bits).tobytes(),
         "fingerprints": _fingerprint(keys[order]).tobytes(),
-        "shards": column("shard", "<i4"),
-        "offsets": column("offset", "<i8"),
-        "sizes": column("size", "<i8"),
     }
-    return pd.DataFrame([row])
+    return pd.DataFrame([row | {f"{n}s": entries[n].to_numpy()[order].astype(kind).tobytes() for n, kind in _ENTRY.items()}])
 
 
 def _bucket(key: str, buckets: int) -> F.Column:
@@ -231,10 +243,11 @@ def write_index(spark: SparkSession, store: TokenStore) -> None:
     """Build the index from the blocks' document lists, one task per group of buckets."""
     blocks = store.blocks(spark)
     documents = blocks.agg(F.sum(F.size("doc_ids"))).first()[0] or 0
-    entries = blocks.select(
-        "shard", F.explode(F.arrays_zip("doc_ids", "offsets", "sizes")).alias("d")
-    ).select("shard", F.col("d.doc_ids").alias("doc_id"), F.col("d.offsets").alias("offset"), F.col("d.sizes").alias("size"))
-    entries = entries.where("doc_id is not null").withColumn("bucket", _bucket("doc_id", 1 + documents // BUCKET_KEYS))
+    entries = blocks.select("shard", "block", F.inline(F.arrays_zip("doc_ids", "offsets", "sizes")))
+    # The first record of each id; equal ids are reduced before they meet in a bucket.
+    first = F.min(F.struct("shard", F.col("offsets").alias("offset"), "block", F.col("sizes").alias("size"))).alias("first")
+    entries = entries.where("doc_ids is not null").groupBy(F.col("doc_ids").alias("doc_id")).agg(first)
+    entries = entries.select("doc_id", "first.*", _bucket("doc_id", 1 + documents // BUCKET_KEYS))
     entries.groupBy("bucket").applyInPandas(_index_bucket, _INDEX).write.parquet(f"{store.path}/index")
 
 
@@ -258,7 +271,7 @@ def write_store(
 
 
 def locate(spark: SparkSession, store: TokenStore, keys: DataFrame, key_col: str = "doc_id") -> DataFrame:
-    """Where the documents with the given ids lie: ``doc_id``, ``shard``, ``offset`` in it and ``size``.
+    """Where the documents with the given ids lie: ``doc_id``, ``shard``, ``block``, ``offset`` in the shard and ``size``.
 
     Ids that the store does not hold are left out; ids given twice come once.
     """
@@ -269,7 +282,7 @@ def locate(spark: SparkSession, store: TokenStore, keys: DataFrame, key_col: str
     keys = keys.withColumn("bucket", _bucket("doc_id", 1 + documents // BUCKET_KEYS))
 
     def find(wanted: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        names = ["doc_id", "shard", "offset", "size"]
+        names = ["doc_id", *_ENTRY]
         if wanted.empty or rows.empty:
             return pd.DataFrame({n: np.empty(0, np.int64) for n in names})
         row, ids = rows.iloc[0], wanted["doc_id"].to_numpy(np.int64)
@@ -277,14 +290,35 @@ def locate(spark: SparkSession, store: TokenStore, keys: DataFrame, key_col: str
         slots = find_slots(ids, levels, np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=sum(levels)).view(bool))
         known = (slots >= 0) & (np.frombuffer(row["fingerprints"], "<u4")[slots] == _fingerprint(ids))
         at = slots[known]
-        values = [np.frombuffer(row[c], k)[at] for c, k in (("shards", "<i4"), ("offsets", "<i8"), ("sizes", "<i8"))]
+        values = [np.frombuffer(row[f"{n}s"], kind)[at] for n, kind in _ENTRY.items()]
         return pd.DataFrame(dict(zip(names, [ids[known], *values])))
 
     return keys.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInPandas(
-        find, "doc_id long, shard int, offset long, size long"
+        find, "doc_id long, shard int, block int, offset long, size long"
     )
 
 
+def read_documents(spark: SparkSession, store: TokenStore, keys: DataFrame, key_col: str = "doc_id") -> DataFrame:
+    """The documents with the given ids: ``doc_id`` and ``ids`` as 32-bit little-endian bytes.
+
+    The index tells which blocks hold them, and the scan skips files and row
+    groups without such a block. Ids that the store does not hold are left out.
+    """
+    places = materialize(locate(spark, store, keys, key_col))
+    # At most as many numbers as there are shards, and as the longest shard has blocks.
+    wanted = [F.col(c).isin([r[0] for r in places.select(c).distinct().collect()]) for c in ("shard", "block")]
+    first = 1 + (F.col("offset") - F.get("offsets", F.lit(0))) * store.id_bytes
+    ids = F.substring("ids", first.cast("int"), (F.col("size") * store.id_bytes).cast("int")).alias("ids")
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wide = [np.frombuffer(i.as_buffer(), f"<u{store.id_bytes}").astype("<u4").tobytes() for i in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(wide, pa.binary())], ["doc_id", "ids"])
+
+    blocks = store.blocks(spark).where(wanted[0] & wanted[1]).select("shard", "block", "ids", "offsets")
+    return blocks.join(places, ["shard", "block"]).select("doc_id", ids).mapInArrow(widen, "doc_id long, ids binary")
+
+
 def shard_starts(spark: SparkSession, store: TokenStore) -> DataFrame:
     """Number of ids in all shards before each one; a row per shard."""
     sizes = store.blocks(spark).groupBy("shard").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)).alias("ids"))
