@@ -115,6 +115,8 @@ class WordTokenizer:
         return self.words.encode(map(self._split, texts))
 
     def _split(self, text: str) -> list[str]:
+        if not self.control.search(text):
+            return split_words(text)
         between, *others = self.control.split(text)
         words = split_words(between)
         for control, between in zip(others[::2], others[1::2]):
