@@ -30,8 +30,9 @@ FINER = 1024
 LIST = 10_000
 
 
-def _positions(probs: Mapping[str, float], n: Column) -> dict[str, Column]:
-    return {name: F.lit(float(p)) * (n - 1) for name, p in probs.items()}
+def _positions(probs: Mapping[str, float | Column], n: Column) -> dict[str, Column]:
+    # Rounding keeps a share such as 5/7 of 7 steps at the whole position 5.
+    return {name: F.round(p * (n - 1), 6) if isinstance(p, Column) else F.lit(float(p)) * (n - 1) for name, p in probs.items()}
 
 
 def _counted(values: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
@@ -53,12 +54,15 @@ def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
-    probs: Mapping[str, float],
+    probs: Mapping[str, float | Column],
     count_name: str = "n",
     stored: bool = False,
 ) -> DataFrame:
     """Per group of ``keys``: the count of non-null ``value`` and one column per quantile.
 
+    A quantile is a number between 0 and 1, the same for all groups, or an
+    expression over ``keys``.
+
     The values are read two or more times; ``stored`` says that ``df`` is cheap
     to read again, otherwise they are stored first.
     """

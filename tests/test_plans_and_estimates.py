@@ -64,15 +64,29 @@ def test_bootstrap_interval_brackets_the_median(spark, data_root):
     rows = estimates.bootstrap_median_interval(clean, replicates=50).collect()
     assert rows
     for r in rows:
-        # A replicate can draw no sale of a tiny group (probability e^-n).
-        assert 0 < r["n_reechantillons"] <= 50
-        if r["nb_ventes"] >= 20:
-            assert r["n_reechantillons"] == 50
+        assert r["n_reechantillons"] == 50
         assert r["ic_bas"] <= r["ic_haut"]
         if r["nb_ventes"] >= 10:
             assert r["ic_bas"] <= r["prix_m2_median"] <= r["ic_haut"]
 
 
+def test_bootstrap_interval_equals_that_of_real_resamples(spark):
+    # Prices are their own positions, so ends can be compared as positions.
+    sizes = {"A": 1, "B": 2, "C": 7, "D": 40, "E": 301, "F": 3000}
+    rows = [("2025", "91", c, "Maison", float(i)) for c, n in sizes.items() for i in range(n)]
+    clean = spark.createDataFrame(rows, "annee string, departement string, code_commune string, type_local string, prix_m2 double")
+    got = {r["code_commune"]: r for r in estimates.bootstrap_median_interval(clean, replicates=4000).collect()}
+    rng = np.random.default_rng(5)
+    for code, n in sizes.items():
+        samples = np.sort(rng.integers(0, n, (4000, n)), axis=1)
+        low = np.quantile(samples[:, (n - 1) // 2], 0.025)
+        high = np.quantile(samples[:, n // 2], 0.975)
+        assert got[code]["prix_m2_median"] == (n - 1) / 2
+        assert got[code]["ic_bas"] == int(got[code]["ic_bas"])
+        slack = 1 + 0.1 * n**0.5
+        assert abs(got[code]["ic_bas"] - low) <= slack and abs(got[code]["ic_haut"] - high) <= slack
+
+
 def test_model_is_at_least_as_accurate_as_the_plain_median(spark, data_root):
     clean = jobs.clean_sales(spark, f"{data_root}/sf0.01").persist()
     truth = clean.where("annee = '2025'").select("line_no", "prix_m2")
