@@ -246,6 +246,40 @@ def test_replaying_a_micro_batch_changes_nothing(spark, scratch):
     assert current_prices(spark, twice).first()["nb_ventes"] == 3
 
 
+def test_a_micro_batch_rebuilds_only_the_sales_of_its_lines(spark, scratch, monkeypatch):
+    from logis.streaming import register_stream as stream
+
+    rebuilt = []
+
+    def watched(rows, *args, **kwargs):
+        rebuilt.append({r[0] for r in rows.select("no_disposition").collect()})
+        return sales.sales_of(rows, *args, **kwargs)
+
+    monkeypatch.setattr(stream, "sales_of", watched)
+    layout = StreamLayout(f"{scratch}/state")
+    first = register_rows(spark, *[{"no_disposition": str(i), "valeur_fonciere": str(200000 + i)} for i in range(6)])
+    stream.process_batch(first, 0, layout)
+    rebuilt.clear()
+    # A shop joins sale 2, which is then no sale of a single dwelling any more.
+    late = {"no_disposition": "2", "valeur_fonciere": "200002", "type_local": "Local industriel. commercial ou assimilé"}
+    stream.process_batch(register_rows(spark, late).withColumn("line_no", F.lit(7).cast("long")), 1, layout)
+    assert rebuilt == [{"2"}, {"2"}]
+    assert [r["nb_ventes"] for r in current_prices(spark, layout).collect()] == [5]
+
+
+def test_a_group_that_loses_its_last_sale_has_no_price(spark, scratch):
+    from logis.streaming.register_stream import process_batch
+
+    layout = StreamLayout(f"{scratch}/state")
+    assert current_prices(spark, layout).count() == current_funnel(spark, layout).count() == 0
+    process_batch(register_rows(spark, {}), 0, layout)
+    assert current_prices(spark, layout).count() == 1
+    second_flat = register_rows(spark, {"surface_reelle_bati": "40"}).withColumn("line_no", F.lit(2).cast("long"))
+    process_batch(second_flat, 1, layout)
+    assert current_prices(spark, layout).count() == 0
+    assert tuple(current_funnel(spark, layout).first())[2:] == (2, 2, 1, 0, 0, 0)
+
+
 def test_select_departments_reports_absent_codes(spark):
     reg = to_engine_columns(
         register_rows(spark, {}, {"code_departement": " 75 "}, {"code_departement": "1"})
