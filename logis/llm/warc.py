@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logis.llm.arrays import small_batches
 from logis.sources.store import materialize
 
 # Payloads shorter than this are always stored in full.
 MIN_REVISIT_BYTES = 1000
-# Upper bound of records per file, which keeps files well below the size one row can hold.
-RECORDS_PER_FILE = 100_000
+# Bytes of pages compressed at a time; a longer page is a batch of its own.
+BATCH_BYTES = 1 << 23
 
 _END = "\r\n"
 _CAPTURES = ("response", "revisit")
@@ -34,17 +35,26 @@ RECORD = (
 
 
 def _record(kind: str, record_id: F.Column, headers: dict[str, F.Column], block: F.Column) -> F.Column:
-    """A whole record as text, without the two line ends that close it; null headers are left out."""
+    """A whole record as text; null headers are left out."""
     headers = {"WARC-Type": F.lit(kind), "WARC-Record-ID": F.concat(F.lit("<"), record_id, F.lit(">"))} | headers
     headers["Content-Length"] = F.octet_length(block).cast("string")
     lines = [F.concat(F.lit(f"{name}: "), value, F.lit(_END)) for name, value in headers.items()]
-    return F.concat(F.lit(f"WARC/1.1{_END}"), F.concat_ws("", *lines), F.lit(_END), block)
+    return F.concat(F.lit(f"WARC/1.1{_END}"), F.concat_ws("", *lines), F.lit(_END), block, F.lit(_END * 2))
 
 
 def _one_line(text: F.Column) -> F.Column:
     return F.regexp_replace(text, r"[\r\n]+", " ")
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of a page as gzip members, one each, without the last byte of the last member."""
+    columns = ("capture", "request", "metadata")
+    for batch in small_batches(batches, "capture", BATCH_BYTES):
+        records = zip(*(batch.column(name).cast(pa.binary()) for name in columns))
+        members = [b"".join(gzip.compress(r.as_buffer(), 6, mtime=0) for r in page)[:-1] for page in records]
+        yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(members, pa.binary())], ["name", "members"])
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -53,7 +63,11 @@ def write_archives(
     payload_col: str = "html",
     date: str | None = None,
 ) -> None:
-    """Write a request, a response and a metadata record per page into gzipped WARC files.
+    """Write a response, a request and a metadata record per page into gzipped WARC files.
+
+    Every record is a gzip member of its own, so a reader can start at any
+    record. Adaptive execution splits the files at its advisory partition
+    size. Their names end in ``.txt``.
 
     Of pages with equal payloads of at least ``MIN_REVISIT_BYTES`` bytes, the
     one with the largest id is stored as response and the others as revisits
@@ -98,15 +112,18 @@ def write_archives(
         F.col("kept_id") != F.col("id"), _record("revisit", name("capture"), about | digest | revisit | http, head)
     ).otherwise(_record("response", name("capture"), about | digest | http, F.concat(head, "payload")))
     fields = {"Content-Type": F.lit("application/warc-fields")}
-    records = F.array(
-        _record("request", name("request"), about | beside | http, request),
-        capture,
-        _record("metadata", name("metadata"), about | beside | fields, F.concat(F.lit("page: "), "name", F.lit(_END))),
+    records = pages.select(
+        "name",
+        capture.alias("capture"),
+        _record("request", name("request"), about | beside | http, request).alias("request"),
+        _record(
+            "metadata", name("metadata"), about | beside | fields, F.concat(F.lit("page: "), "name", F.lit(_END))
+        ).alias("metadata"),
     )
-    # A record ends with two line ends, so a text file with that separator is a WARC file.
-    pages.select(F.explode(records)).write.option("lineSep", _END * 2).option("compression", "gzip").option(
-        "maxRecordsPerFile", RECORDS_PER_FILE
-    ).text(path)
+    # A member ends with the length of its record in four bytes. Metadata is short, so the last one is always
+    # zero, and a text file whose lines end with a zero byte is a sequence of whole members.
+    members = records.mapInArrow(_compressed, "name string, members binary").hint("rebalance", "name")
+    members.select(F.col("members").cast("string")).write.option("lineSep", "\0").text(path)
 
 
 def parse_records(file: io.BufferedIOBase) -> Iterator[dict]:
@@ -166,7 +183,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 if held:
                     yield pa.RecordBatch.from_pylist(held, schema=arrow)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").load(path)
     return files.select("content").mapInArrow(run, RECORD)
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
+import zlib
+from collections import Counter
 
 from logis.llm.warc import RECORD, assemble, parse_records, read_records, write_archives
 
@@ -38,12 +39,26 @@ def test_round_trip(spark, scratch):
         assert [m.content for m in row.metadata] == [f"page: {page_id}\r\n"]
 
 
-def test_files_are_valid_streams(spark, scratch):
-    write_archives(spark.createDataFrame(PAGES[:1], "page_id long, url string, html string, x string"), f"{scratch}/w")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(f"{scratch}/w").collect()
-    data = b"".join(gzip.decompress(f.content) for f in files)
-    assert data.startswith(b"WARC/1.1\r\n") and data.endswith(b"\r\n\r\n")
-    assert [r["record_type"] for r in parse_records(io.BytesIO(data))] == ["request", "response", "metadata"]
+def test_every_record_is_a_gzip_member(spark, scratch):
+    write_archives(spark.createDataFrame(PAGES, "page_id long, url string, html string, x string"), f"{scratch}/w")
+    kinds = []
+    for file in spark.read.format("binaryFile").load(f"{scratch}/w").collect():
+        rest = bytes(file.content)
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            data = member.decompress(rest)
+            assert member.eof and data.startswith(b"WARC/1.1\r\n") and data.endswith(b"\r\n\r\n")
+            (record,) = parse_records(io.BytesIO(data))
+            kinds.append(record["record_type"])
+            rest = member.unused_data
+    assert Counter(kinds) == {"response": 7, "revisit": 2, "request": 9, "metadata": 9}
+
+
+def test_a_page_longer_than_16_megabytes(spark, scratch):
+    page = spark.range(1).selectExpr("id AS page_id", "'http://a.example/' AS url", "repeat('0123456789abcdef', 1100000) AS html")
+    write_archives(page, f"{scratch}/w")
+    got = assemble(read_records(spark, f"{scratch}/w")).selectExpr("payload_bytes", "sha1(payload) = payload_digest").first()
+    assert tuple(got) == (17_600_000, True)
 
 
 def test_companions_join_in_any_direction(spark):
