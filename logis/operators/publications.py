@@ -18,10 +18,15 @@ def publication_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     but ``line_no`` are, as written and null equal to null. Repeated lines count:
     a line published twice instead of once is an added line. Equal lines are
     summed before any shuffle, so a line repeated very often costs little.
+
+    Only the parcel's columns are shuffled as they are. A 64-bit hash stands for
+    the others; it has to tell apart the lines of one parcel only.
     """
-    content = [c for c in new.columns if c != "line_no"]
-    both = new.select(*content, F.lit(1).alias("_n")).unionByName(old.select(*content, F.lit(-1).alias("_n")))
-    changed = both.groupBy(*content).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    others = [F.col(c) for c in new.columns if c not in ("line_no", *PARCEL)]
+    # Nulls leave a hash as it is, so it also covers which columns are null.
+    rest = F.xxhash64(*others, *[c.isNull() for c in others]).alias("_rest")
+    both = new.select(*PARCEL, rest, F.lit(1).alias("_n")).unionByName(old.select(*PARCEL, rest, F.lit(-1).alias("_n")))
+    changed = both.groupBy(*PARCEL, "_rest").agg(F.sum("_n").alias("_n")).where("_n <> 0")
     added, removed = F.col("nb_ajoutees"), F.col("nb_retirees")
     return (
         changed.groupBy(*PARCEL)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logis.operators import households
-from logis.operators.publications import publication_changes
+from logis.operators.publications import PARCEL, publication_changes
 from logis.operators.resales import resales
 from logis.operators.sales import clean_sales
 from logis.schemas import INCOME
@@ -45,6 +45,17 @@ def test_publications_count_repeated_lines(spark):
     assert changes(new, new) == {}
 
 
+def test_publications_move_only_the_parcel_of_a_line(spark):
+    columns = "line_no long, " + ", ".join(f"{c} string" for c in (*PARCEL, "voie", "commune"))
+    line = lambda street, town: spark.createDataFrame([(1, *"1234567", street, town)], columns)
+    # The same value in another column is another line.
+    changed = publication_changes(line("x", None), line(None, "x"))
+    assert [tuple(r)[-3:] for r in changed.collect()] == [(1, 1, "correction")]
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    grouped = [step for step in plan.splitlines() if "HashAggregate" in step]
+    assert grouped and not [step for step in grouped if "voie#" in step or "commune#" in step]
+
+
 def test_a_higher_income_finances_no_fewer_homes(spark):
     prices = [f"{p}000" for p in (60, 90, 130, 180, 240, 310, 400)]
     register = register_rows(spark, *({"valeur_fonciere": p, "no_disposition": str(i)} for i, p in enumerate(prices)))
