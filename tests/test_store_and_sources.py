@@ -267,6 +267,22 @@ def test_a_micro_batch_rebuilds_only_the_sales_of_its_lines(spark, scratch, monk
     assert [r["nb_ventes"] for r in current_prices(spark, layout).collect()] == [5]
 
 
+def test_no_micro_batch_broadcasts_its_sales_or_lines(spark, scratch, monkeypatch):
+    from logis.streaming import register_stream as stream
+
+    plans, store = {}, stream._store
+
+    def watched(df, layout, name, batch_id):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        store(df, layout, name, batch_id)
+
+    monkeypatch.setattr(stream, "_store", watched)
+    stream.process_batch(register_rows(spark, {}, {"no_disposition": "000002"}), 0, StreamLayout(f"{scratch}/state"))
+    joins = [line for name in ("units", "funnel") for line in plans[name].splitlines() if "Join" in line]
+    assert any("SortMergeJoin" in j for j in joins)
+    assert not [j for j in joins if "Broadcast" in j and ("line_no" in j or "no_disposition" in j)]
+
+
 def test_a_group_that_loses_its_last_sale_has_no_price(spark, scratch):
     from logis.streaming.register_stream import process_batch
 
