@@ -278,7 +278,7 @@ def test_no_micro_batch_broadcasts_its_sales_or_lines(spark, scratch, monkeypatc
 
     monkeypatch.setattr(stream, "_store", watched)
     stream.process_batch(register_rows(spark, {}, {"no_disposition": "000002"}), 0, StreamLayout(f"{scratch}/state"))
-    joins = [line for name in ("units", "funnel") for line in plans[name].splitlines() if "Join" in line]
+    joins = [line for name in ("units", "funnel", "sale_changes") for line in plans[name].splitlines() if "Join" in line]
     assert any("SortMergeJoin" in j for j in joins)
     assert not [j for j in joins if "Broadcast" in j and ("line_no" in j or "no_disposition" in j)]
 
