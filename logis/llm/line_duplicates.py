@@ -8,8 +8,12 @@
 3. Each line is compared with the ``NEIGHBOURS`` lines after it in its band, so
    the pairs follow the number of lines however large a band is. The orders are
    range-partitioned: a band of any size is spread over tasks.
-4. Each pair is verified by the exact Jaccard similarity of all shingles.
-5. Of every connected group of lines, the first in order of document stays.
+4. Each pair is verified by the exact Jaccard similarity of all shingles, and
+   similar lines form groups.
+5. Lines of larger bands did not meet all others there. Every pair of them that
+   can be similar and is not in one group yet is found by its rarest shingles,
+   and verified too.
+6. Of every connected group of lines, the first in order of document stays.
 
 Signatures and shingle sets are computed by numpy and Python on Arrow batches;
 everything else are DataFrame functions.
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logis.llm.arrays import small_batches
@@ -34,6 +38,7 @@ TREES = 9
 NEIGHBOURS = 4
 MIN_SIMILARITY = 0.8
 _BYTES_AT_ONCE = 1 << 20
+_CHARS_KEPT = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _FUNCTIONS = (mix(np.arange(1, 3 * TREES + 1, dtype=np.uint64) * np.uint64(_BASE)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -87,7 +92,17 @@ def _places_in_orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different lines that stand next to each other in a band."""
+    """Pairs of different lines that stand next to each other in a band.
+
+    A line with others in its band that it did not meet comes with a null
+    partner, and so do the lines at both ends, whose band may go on elsewhere.
+    """
+
+    def found(a: np.ndarray, b: np.ndarray, apart: np.ndarray) -> pa.RecordBatch:
+        partners = pa.concat_arrays([pa.array(b), pa.nulls(len(apart), pa.int64())])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate((a, apart))), partners], ["a", "b"])
+
+    beyond = NEIGHBOURS + 1
     band, line = np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in batches:
         known = len(band)
@@ -97,22 +112,74 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new[1:] = (band[1:] != band[:-1]) | (line[1:] != line[:-1])
         known, band, line = int(new[:known].sum()), band[new], line[new]
         pairs = []
-        for k in range(1, NEIGHBOURS + 1):
+        for k in range(1, beyond + 1):
             right = np.arange(max(known, k), len(band))
             right = right[band[right] == band[right - k]]
             pairs.append(np.stack((line[right - k], line[right])))
-        a, b = np.sort(np.concatenate(pairs, 1), 0)
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-        band, line = band[-NEIGHBOURS:], line[-NEIGHBOURS:]
+        apart = np.concatenate((line[known:beyond], pairs.pop().ravel()))
+        yield found(*np.sort(np.concatenate(pairs, 1), 0), apart)
+        band, line = band[-beyond:], line[-beyond:]
+    yield found(line[:0], line[:0], line)
 
 
 def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of line ids to compare, from ``line_id`` and ``line``; lines may repeat."""
+    """Pairs ``a`` < ``b`` of line ids to compare, from ``line_id`` and ``line``; lines may repeat.
+
+    Lines that may resemble others of their band beyond these pairs are in ``a`` with a null ``b``.
+    """
     places = lines.select("line_id", "line").mapInArrow(_places_in_orders, "band long, order long, line_id long")
     # Copies of a line stand next to each other and count as one neighbour.
     order = ["band", "order", "line_id"]
     sorted_places = places.repartitionByRange(*order).sortWithinPartitions(*order)
-    return sorted_places.mapInArrow(_neighbours, "a long, b long").where("a <> b").distinct()
+    return sorted_places.mapInArrow(_neighbours, "a long, b long").where("b is null or a <> b").distinct()
+
+
+def pairs_across_groups(texts: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
+    """Every pair ``a`` < ``b`` of lines in different groups whose similarity can reach the given one.
+
+    With the shingles of all lines in one order, the rarest first, two similar
+    lines share one of their first shingles, and enough can follow it in both.
+    Lines that only have a common passage do not meet: their own shingles come first.
+    """
+    line, size = F.col("line"), F.col("size")
+    windows = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
+    windows = F.when(F.char_length(line) < SHINGLE_CHARS, F.array(line)).otherwise(F.array_distinct(windows))
+    shingles = (
+        texts.join(groups, F.col("line_id") == F.col("node"), "left")
+        .select("line_id", F.coalesce("root", "line_id").alias("root"), windows.alias("windows"))
+        .select("line_id", "root", F.size("windows").alias("size"), F.explode("windows").alias("shingle"))
+        .withColumn("shingle", F.xxhash64("shingle"))
+    )
+    lines_with = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n"), (F.min("root") != F.max("root")).alias("across")
+    )
+    at = F.row_number().over(Window.partitionBy("line_id").orderBy("n", "shingle"))
+    # How many shingles can be missing before the first common one, when the other line is shorter or not.
+    spare = lambda share: size - F.ceil(share * size - 1e-6) + 1
+    of_both = 2 * min_similarity / (1 + min_similarity)
+    first = materialize(
+        shingles.join(lines_with, "shingle")
+        .withColumn("at", at)
+        .where(F.col("across") & (F.col("at") <= spare(min_similarity)))
+        .select("shingle", "root", "line_id", "size", "at", (F.col("at") <= spare(of_both)).alias("early"))
+    )
+    side = lambda rows, name: rows.select("shingle", *(F.col(c).alias(f"{name}_{c}") for c in rows.columns[1:]))
+    shorter, longer = side(first.where("early"), "s"), side(first, "l")
+    # Groups are paired before their lines, so that a large group is not compared with itself.
+    met = (
+        shorter.select("shingle", "s_root").distinct()
+        .join(longer.select("shingle", "l_root").distinct(), "shingle")
+        .where("s_root <> l_root")
+    )
+    common = F.least(F.col("s_size") - F.col("s_at"), F.col("l_size") - F.col("l_at")) + 1
+    return (
+        met.join(shorter, ["shingle", "s_root"])
+        .join(longer, ["shingle", "l_root"])
+        .where((F.col("s_size") <= F.col("l_size")) & (F.col("s_size") >= min_similarity * F.col("l_size") - 1e-6))
+        .where(common >= of_both / 2 * (F.col("s_size") + F.col("l_size")) - 1e-6)
+        .select(F.least("s_line_id", "l_line_id").alias("a"), F.greatest("s_line_id", "l_line_id").alias("b"))
+        .distinct()
+    )
 
 
 def _shingles(line: str) -> set[str]:
@@ -123,10 +190,22 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, min_similarity: float) ->
     """The pairs whose lines have at least the given Jaccard similarity of their shingle sets."""
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A line is in many pairs, so the latest sets are kept, up to a number of characters.
+        known, held = {}, 0
+
+        def shingles(line: str) -> set[str]:
+            nonlocal held
+            if line not in known:
+                if held > _CHARS_KEPT:
+                    known.clear()
+                    held = 0
+                known[line], held = _shingles(line), held + len(line)
+            return known[line]
+
         for batch in batches:
             similar = []
             for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = _shingles(x), _shingles(y)
+                x, y = shingles(x), shingles(y)
                 common = len(x & y)
                 similar.append(common >= min_similarity * (len(x) + len(y) - common) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
@@ -155,10 +234,14 @@ def duplicate_lines(
     places = materialize(lines.select("line_id", "check", place))
     distinct = places.groupBy("line_id", "check").agg(F.min("place").alias("first"))
     pairs = materialize(candidate_pairs(lines))
+    compared, apart = pairs.where("b is not null"), pairs.where("b is null").select(F.col("a").alias("line_id"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     texts = lines.select("line_id", "line").join(wanted, "line_id").groupBy("line_id").agg(F.min("line").alias("line"))
     with stored_once(texts, "lines") as texts:
-        groups = connected_components(similar_pairs(pairs, texts, min_similarity))
+        groups = connected_components(similar_pairs(compared, texts, min_similarity))
+        rest = pairs_across_groups(texts.join(apart, "line_id", "left_semi"), groups, min_similarity)
+        links = similar_pairs(rest, texts, min_similarity)
+        groups = connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     rooted = distinct.join(groups, F.col("line_id") == F.col("node"), "left").select(
         "line_id", "check", "first", F.coalesce("root", "line_id").alias("root")
     )

@@ -52,3 +52,21 @@ def test_finds_copies_among_lines_that_share_a_passage(spark):
         removed = {r.doc_id for r in duplicate_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
         # Lines that have only the passage in common are less alike than 0.8.
         assert removed <= set(range(1000, 1400)) and len(removed) >= 396, share
+
+
+def test_large_bands_lose_no_pair(spark):
+    # Lines made up for the test: a long common passage puts nearly all of them into the same bands.
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=n))
+    passage, docs = text(320), []
+    for i in range(400):
+        line = passage + text(80)
+        changed = list(line)
+        for at in rng.sample(range(400), 3):
+            changed[at] = "#"
+        docs += [(i, line, "x"), (1000 + i, "".join(changed), "x")]
+    shingles = {i: {line[k : k + 10] for k in range(391)} for i, line, _ in docs}
+    similar = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    expected = {i for i in range(1000, 1400) if any(similar(shingles[i], shingles[j]) for j in shingles if j < i)}
+    removed = {r.doc_id for r in duplicate_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert removed == expected and len(expected) == 400
