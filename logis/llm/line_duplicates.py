@@ -134,19 +134,24 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
     return sorted_places.mapInArrow(_neighbours, "a long, b long").where("b is null or a <> b").distinct()
 
 
-def pairs_across_groups(texts: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
-    """Every pair ``a`` < ``b`` of lines in different groups whose similarity can reach the given one.
+def _with_roots(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    joined = lines.join(groups, F.col("line_id") == F.col("node"), "left")
+    return joined.select(*lines.columns, F.coalesce("root", "line_id").alias("root"))
+
 
-    With the shingles of all lines in one order, the rarest first, two similar
-    lines share one of their first shingles, and enough can follow it in both.
-    Lines that only have a common passage do not meet: their own shingles come first.
+def first_shingles(texts: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
+    """The rarest shingles of each line, as many as it takes to share one with every similar line.
+
+    The shingles of all lines are in one order, the rarest first; ``at`` is
+    their place in it within the line. Those of a single group are left out.
+    ``early`` ones suffice for the shorter of two lines.
     """
     line, size = F.col("line"), F.col("size")
     windows = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
     windows = F.when(F.char_length(line) < SHINGLE_CHARS, F.array(line)).otherwise(F.array_distinct(windows))
     shingles = (
-        texts.join(groups, F.col("line_id") == F.col("node"), "left")
-        .select("line_id", F.coalesce("root", "line_id").alias("root"), windows.alias("windows"))
+        _with_roots(texts, groups)
+        .select("line_id", "root", windows.alias("windows"))
         .select("line_id", "root", F.size("windows").alias("size"), F.explode("windows").alias("shingle"))
         .withColumn("shingle", F.xxhash64("shingle"))
     )
@@ -157,14 +162,28 @@ def pairs_across_groups(texts: DataFrame, groups: DataFrame, min_similarity: flo
     # How many shingles can be missing before the first common one, when the other line is shorter or not.
     spare = lambda share: size - F.ceil(share * size - 1e-6) + 1
     of_both = 2 * min_similarity / (1 + min_similarity)
-    first = materialize(
+    return materialize(
         shingles.join(lines_with, "shingle")
         .withColumn("at", at)
         .where(F.col("across") & (F.col("at") <= spare(min_similarity)))
-        .select("shingle", "root", "line_id", "size", "at", (F.col("at") <= spare(of_both)).alias("early"))
+        .select("shingle", "line_id", "size", "at", (F.col("at") <= spare(of_both)).alias("early"))
     )
+
+
+def pairs_across_groups(first: DataFrame, groups: DataFrame, min_similarity: float, every: bool = True) -> DataFrame:
+    """Every pair ``a`` < ``b`` of lines in different groups whose similarity can reach the given one.
+
+    Two similar lines share one of their :func:`first_shingles`, and enough can
+    follow it in both. Lines that only have a common passage do not meet: their
+    own shingles come first. Without ``every``, a line meets one line of each
+    other group at a shingle, so the pairs do not grow with the square of a group.
+    """
+    first = _with_roots(first, groups)
     side = lambda rows, name: rows.select("shingle", *(F.col(c).alias(f"{name}_{c}") for c in rows.columns[1:]))
     shorter, longer = side(first.where("early"), "s"), side(first, "l")
+    if not every:
+        one = F.max(F.struct("l_size", "l_line_id", "l_at")).alias("one")
+        longer = longer.groupBy("shingle", "l_root").agg(one).select("shingle", "l_root", "one.*")
     # Groups are paired before their lines, so that a large group is not compared with itself.
     met = (
         shorter.select("shingle", "s_root").distinct()
@@ -172,11 +191,12 @@ def pairs_across_groups(texts: DataFrame, groups: DataFrame, min_similarity: flo
         .where("s_root <> l_root")
     )
     common = F.least(F.col("s_size") - F.col("s_at"), F.col("l_size") - F.col("l_at")) + 1
+    total = F.col("s_size") + F.col("l_size")
     return (
         met.join(shorter, ["shingle", "s_root"])
         .join(longer, ["shingle", "l_root"])
         .where((F.col("s_size") <= F.col("l_size")) & (F.col("s_size") >= min_similarity * F.col("l_size") - 1e-6))
-        .where(common >= of_both / 2 * (F.col("s_size") + F.col("l_size")) - 1e-6)
+        .where(common >= min_similarity / (1 + min_similarity) * total - 1e-6)
         .select(F.least("s_line_id", "l_line_id").alias("a"), F.greatest("s_line_id", "l_line_id").alias("b"))
         .distinct()
     )
@@ -239,9 +259,12 @@ def duplicate_lines(
     texts = lines.select("line_id", "line").join(wanted, "line_id").groupBy("line_id").agg(F.min("line").alias("line"))
     with stored_once(texts, "lines") as texts:
         groups = connected_components(similar_pairs(compared, texts, min_similarity))
-        rest = pairs_across_groups(texts.join(apart, "line_id", "left_semi"), groups, min_similarity)
-        links = similar_pairs(rest, texts, min_similarity)
-        groups = connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+        first = first_shingles(texts.join(apart, "line_id", "left_semi"), groups, min_similarity)
+        # Most groups that belong together are joined by few pairs, which spares all others between them.
+        for every in (False, True):
+            links = similar_pairs(pairs_across_groups(first, groups, min_similarity, every), texts, min_similarity)
+            known = groups.select(F.col("node").alias("a"), F.col("root").alias("b"))
+            groups = connected_components(links.unionByName(known))
     rooted = distinct.join(groups, F.col("line_id") == F.col("node"), "left").select(
         "line_id", "check", "first", F.coalesce("root", "line_id").alias("root")
     )
