@@ -170,6 +170,44 @@ def first_shingles(texts: DataFrame, groups: DataFrame, min_similarity: float) -
     )
 
 
+def _can_be_similar(shorter: tuple[str, ...], longer: tuple[str, ...], min_similarity: float) -> F.Column:
+    """Whether some lines of two sides that share a shingle can be similar enough.
+
+    Each side has columns for its least and greatest number of shingles and
+    for how many of them follow the shared one at most.
+    """
+    (s_least, s_most, s_left), (l_least, l_most, l_left) = shorter, longer
+    total = F.col(s_least) + F.greatest(s_least, l_least)
+    return (
+        (F.col(s_least) <= F.col(l_most))
+        & (F.col(s_most) >= min_similarity * F.col(l_least) - 1e-6)
+        & (F.least(s_left, l_left) + 1 >= min_similarity / (1 + min_similarity) * total - 1e-6)
+    )
+
+
+def lines_facing_groups(shorter: DataFrame, longer: DataFrame, min_similarity: float) -> DataFrame:
+    """Lines of ``shorter`` at each shingle, with every other group (``l_root``) that can hold a similar, longer line.
+
+    Groups are paired before their lines, so that a large group is not
+    compared with itself, and most pairs of groups end there.
+    """
+
+    def groups(rows: DataFrame, name: str) -> tuple[DataFrame, tuple[str, ...]]:
+        size, bounds = f"{name}_size", (f"{name}_least", f"{name}_most", f"{name}_most_left")
+        values = (F.min(size), F.max(size), F.max(f"{name}_left"))
+        return rows.groupBy("shingle", f"{name}_root").agg(*(v.alias(b) for v, b in zip(values, bounds))), bounds
+
+    (s_groups, s_bounds), (l_groups, l_bounds) = groups(shorter, "s"), groups(longer, "l")
+    facing = s_groups.join(l_groups, "shingle").where("s_root <> l_root")
+    return (
+        facing.where(_can_be_similar(s_bounds, l_bounds, min_similarity))
+        .drop(*s_bounds)
+        .join(shorter, ["shingle", "s_root"])
+        .where(_can_be_similar(("s_size", "s_size", "s_left"), l_bounds, min_similarity))
+        .drop(*l_bounds)
+    )
+
+
 def pairs_across_groups(first: DataFrame, groups: DataFrame, min_similarity: float, every: bool = True) -> DataFrame:
     """Every pair ``a`` < ``b`` of lines in different groups whose similarity can reach the given one.
 
@@ -178,25 +216,16 @@ def pairs_across_groups(first: DataFrame, groups: DataFrame, min_similarity: flo
     own shingles come first. Without ``every``, a line meets one line of each
     other group at a shingle, so the pairs do not grow with the square of a group.
     """
-    first = _with_roots(first, groups)
+    first = _with_roots(first, groups).withColumn("left", F.col("size") - F.col("at"))
     side = lambda rows, name: rows.select("shingle", *(F.col(c).alias(f"{name}_{c}") for c in rows.columns[1:]))
     shorter, longer = side(first.where("early"), "s"), side(first, "l")
     if not every:
-        one = F.max(F.struct("l_size", "l_line_id", "l_at")).alias("one")
+        one = F.max(F.struct("l_size", "l_line_id", "l_left")).alias("one")
         longer = longer.groupBy("shingle", "l_root").agg(one).select("shingle", "l_root", "one.*")
-    # Groups are paired before their lines, so that a large group is not compared with itself.
-    met = (
-        shorter.select("shingle", "s_root").distinct()
-        .join(longer.select("shingle", "l_root").distinct(), "shingle")
-        .where("s_root <> l_root")
-    )
-    common = F.least(F.col("s_size") - F.col("s_at"), F.col("l_size") - F.col("l_at")) + 1
-    total = F.col("s_size") + F.col("l_size")
     return (
-        met.join(shorter, ["shingle", "s_root"])
+        lines_facing_groups(shorter, longer, min_similarity)
         .join(longer, ["shingle", "l_root"])
-        .where((F.col("s_size") <= F.col("l_size")) & (F.col("s_size") >= min_similarity * F.col("l_size") - 1e-6))
-        .where(common >= min_similarity / (1 + min_similarity) * total - 1e-6)
+        .where(_can_be_similar(("s_size", "s_size", "s_left"), ("l_size", "l_size", "l_left"), min_similarity))
         .select(F.least("s_line_id", "l_line_id").alias("a"), F.greatest("s_line_id", "l_line_id").alias("b"))
         .distinct()
     )

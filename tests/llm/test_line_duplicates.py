@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from logis.llm.line_duplicates import duplicate_lines, remove_lines
+from logis.llm.line_duplicates import duplicate_lines, lines_facing_groups, remove_lines
 
 SCHEMA = "doc_id long, text string, removed string"
 
@@ -70,3 +70,12 @@ def test_large_bands_lose_no_pair(spark):
     expected = {i for i in range(1000, 1400) if any(similar(shingles[i], shingles[j]) for j in shingles if j < i)}
     removed = {r.doc_id for r in duplicate_lines(spark.createDataFrame(docs, SCHEMA)).collect()}
     assert removed == expected and len(expected) == 400
+
+
+def test_lines_face_only_groups_that_can_hold_a_similar_line(spark):
+    # One group of 300 lines and 300 single lines share shingle 1, which few others follow; two lines share shingle 2.
+    rows = [(1, i, 100, 10, 0 if i < 300 else i) for i in range(600)] + [(2, 0, 100, 95, 0), (2, 300, 110, 99, 300)]
+    names = ("line_id", "size", "left", "root")
+    side = lambda name: spark.createDataFrame(rows, ["shingle", *(f"{name}_{c}" for c in names)])
+    got = lines_facing_groups(side("s"), side("l"), 0.8).select("shingle", "s_line_id", "l_root").collect()
+    assert [tuple(r) for r in got] == [(2, 0, 300)]
