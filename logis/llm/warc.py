@@ -25,6 +25,8 @@ from logis.sources.store import materialize
 MIN_REVISIT_BYTES = 1000
 # Bytes of pages compressed at a time; a longer page is a batch of its own.
 BATCH_BYTES = 1 << 23
+# A file is read as one row of at most 2 GB, which leaves 2 MB for each compressed page.
+PAGES_PER_FILE = 1000
 
 _END = "\r\n"
 _CAPTURES = ("response", "revisit")
@@ -52,7 +54,7 @@ def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "capture", BATCH_BYTES):
         records = zip(*(batch.column(name).cast(pa.binary()) for name in columns))
         members = [b"".join(gzip.compress(r.as_buffer(), 6, mtime=0) for r in page)[:-1] for page in records]
-        yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(members, pa.binary())], ["name", "members"])
+        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["members"])
 
 
 def write_archives(
@@ -66,8 +68,9 @@ def write_archives(
     """Write a response, a request and a metadata record per page into gzipped WARC files.
 
     Every record is a gzip member of its own, so a reader can start at any
-    record. Adaptive execution splits the files at its advisory partition
-    size. Their names end in ``.txt``.
+    record. A file holds at most ``PAGES_PER_FILE`` pages, and its name ends in
+    ``.txt``. Payloads are shuffled once, to find their copies, and are written
+    from there.
 
     Of pages with equal payloads of at least ``MIN_REVISIT_BYTES`` bytes, the
     one with the largest id is stored as response and the others as revisits
@@ -113,7 +116,6 @@ def write_archives(
     ).otherwise(_record("response", name("capture"), about | digest | http, F.concat(head, "payload")))
     fields = {"Content-Type": F.lit("application/warc-fields")}
     records = pages.select(
-        "name",
         capture.alias("capture"),
         _record("request", name("request"), about | beside | http, request).alias("request"),
         _record(
@@ -122,8 +124,8 @@ def write_archives(
     )
     # A member ends with the length of its record in four bytes. Metadata is short, so the last one is always
     # zero, and a text file whose lines end with a zero byte is a sequence of whole members.
-    members = records.mapInArrow(_compressed, "name string, members binary").hint("rebalance", "name")
-    members.select(F.col("members").cast("string")).write.option("lineSep", "\0").text(path)
+    members = records.mapInArrow(_compressed, "members binary").select(F.col("members").cast("string"))
+    members.write.options(lineSep="\0", maxRecordsPerFile=PAGES_PER_FILE).text(path)
 
 
 def parse_records(file: io.BufferedIOBase) -> Iterator[dict]:
@@ -197,8 +199,13 @@ def assemble(records: DataFrame) -> DataFrame:
     """
     is_capture = F.col("record_type").isin(*_CAPTURES)
     captures = records.where(is_capture)
-    # Identifiers alone are read once and kept; the joins below use them several times.
-    named = materialize(records.select("record_id", is_capture.alias("capture"), "concurrent_to"))
+    # All but the payloads is read once and kept, as unpacking archives is dear and the joins below use it several times.
+    content = F.when(~is_capture, F.col("block").cast("string"))
+    named = materialize(
+        records.select(
+            "record_id", "record_type", "date", "concurrent_to", is_capture.alias("capture"), content.alias("content")
+        )
+    )
     links = named.select("record_id", "capture", F.explode("concurrent_to").alias("other")).distinct()
     names = named.where("capture").select(F.col("record_id").alias("other")).distinct()
     direct = (
@@ -208,9 +215,9 @@ def assemble(records: DataFrame) -> DataFrame:
         direct.select(F.col("record_id").alias("other"), "capture_id"), "other"
     )
     leads = direct.unionByName(through.select("record_id", "capture_id")).distinct()
-    companion = F.struct("record_id", "record_type", "date", F.col("block").cast("string").alias("content"))
+    companion = F.struct("record_id", "record_type", "date", "content")
     beside = (
-        records.where(~is_capture)
+        named.where("not capture")
         .dropDuplicates(["record_id"])
         .join(leads, "record_id")
         .groupBy("capture_id")

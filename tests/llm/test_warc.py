@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import zlib
 from collections import Counter
 
+from logis.llm import warc
 from logis.llm.warc import RECORD, assemble, parse_records, read_records, write_archives
 
 BIG = "é<p>text</p>\r\n\r\nWARC/1.1\r\n" * 60
@@ -54,6 +56,15 @@ def test_every_record_is_a_gzip_member(spark, scratch):
     assert Counter(kinds) == {"response": 7, "revisit": 2, "request": 9, "metadata": 9}
 
 
+def test_a_file_holds_a_limited_number_of_pages(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "PAGES_PER_FILE", 2)
+    write_archives(spark.createDataFrame(PAGES, "page_id long, url string, html string, x string"), f"{scratch}/w")
+    records = read_records(spark, f"{scratch}/w").count()
+    files = [bytes(f.content) for f in spark.read.format("binaryFile").load(f"{scratch}/w").collect()]
+    pages = [gzip.decompress(f).count(b"WARC-Type: metadata") for f in files]
+    assert records == 3 * len(PAGES) and sum(pages) == len(PAGES) and max(pages) <= 2
+
+
 def test_a_page_longer_than_16_megabytes(spark, scratch):
     page = spark.range(1).selectExpr("id AS page_id", "'http://a.example/' AS url", "repeat('0123456789abcdef', 1100000) AS html")
     write_archives(page, f"{scratch}/w")
