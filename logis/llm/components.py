@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from logis.sources.store import materialize
 
 
+_LINKS_AT_ONCE = 100_000
+
+
 def _with_least(links: DataFrame) -> DataFrame:
     """Links (node, other) with the smallest node among ``node`` and all its others."""
     least = links.groupBy("node").agg(F.min("other").alias("least"))
@@ -16,13 +19,15 @@ def _with_least(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hang every larger neighbour of a node under the node's smallest neighbour."""
+    """Hang every larger neighbour of a node under the node's smallest neighbour.
+
+    A link may come out several times, but there are never more rows than links came in.
+    """
     both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
     return (
         _with_least(both)
         .where("other > node")
         .select(F.col("other").alias("node"), F.col("least").alias("other"))
-        .distinct()
     )
 
 
@@ -59,6 +64,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         if now == before or now[0] == 0:
             break
         before = now
+        # Few links in many partitions would cost each shuffle a file per partition.
+        links = links.coalesce(now[0] // _LINKS_AT_ONCE + 1)
         links = materialize(_small_star(_large_star(links)))
     return links.select("node", F.col("other").alias("root")).unionByName(
         links.select(F.col("other").alias("node"), F.col("other").alias("root")).distinct()
